@@ -23,10 +23,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` as a stream of its files, with the declared schema."""
+    """Read table ``name`` of ``data_dir`` as a stream of its files, with the declared schema.
+
+    The feed is ``name.parquet`` plus any later chunks ``name-<anything>.parquet``.
+    """
     return (
         spark.readStream.schema(tables.schema_ddl(name))
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(data_dir)
     )
