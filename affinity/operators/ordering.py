@@ -120,26 +120,39 @@ def positional_cuts(
         aggs.append(F.sum(F.when(F.col(lead) < F.lit(lo), 1).otherwise(0)).alias(f"below_{i}"))
         aggs.append(F.sum(F.when(F.col(lead) <= F.lit(hi), 1).otherwise(0)).alias(f"upto_{i}"))
     counts = df.agg(*aggs).first()
-    cuts: list[dict | None] = []
+    # Rows of every band, tagged with the band, numbered in one sort: band b
+    # occupies positions [start_b, start_b + size_b) of that order.
+    wanted: list[tuple[int, int]] = []
+    tagged = None
+    start = 0
     for i, t in enumerate(targets):
         if t >= n:
-            cuts.append(None)
             continue
         lo, hi = bands[i]
         below, upto = int(counts[f"below_{i}"] or 0), int(counts[f"upto_{i}"] or 0)
         if below <= t < upto:
             band = df.where((F.col(lead) >= F.lit(lo)) & (F.col(lead) <= F.lit(hi)))
-            offset = t - below
+            size, offset = upto - below, t - below
         else:
-            # The sketch missed (tiny inputs): fall back to ranking all rows.
-            band, offset = df, t
-        row = (
-            global_index(band, order_by, pos_col="_cut_pos")
-            .where(F.col("_cut_pos") == F.lit(offset))
-            .select(*order_by, TIE)
-            .first()
+            # The sketch missed (tiny inputs): rank all rows for this cut.
+            band, size, offset = df, n, t
+        band = band.withColumn("_band", F.lit(i))
+        tagged = band if tagged is None else tagged.unionByName(band)
+        wanted.append((i, start + offset))
+        start += size
+    found: dict[int, dict] = {}
+    if tagged is not None:
+        positions = [p for _, p in wanted]
+        rows = (
+            global_index(tagged, ["_band", *order_by], pos_col="_cut_pos")
+            .where(F.col("_cut_pos").isin(positions))
+            .select("_band", *order_by, TIE)
+            .collect()
         )
-        cuts.append(row.asDict())
+        for r in rows:
+            d = r.asDict()
+            found[d.pop("_band")] = d
+    cuts: list[dict | None] = [found.get(i) for i in range(len(targets))]
     return n, cuts
 
 

@@ -15,7 +15,7 @@ from affinity.operators.splits import (
     time_cutoffs,
 )
 from affinity.plans import common
-from affinity.sources import sinks, tables
+from affinity.sources import sinks, storage, tables
 
 
 def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +35,15 @@ def split_ratings_by_time(spark: SparkSession, data_dir: str, out_folder: str |
     beside the rejected rows, into a new version folder that replaces the
     previous output only once it is complete. Returns the written splits.
     """
-    folder = out_folder or common.store(spark, data_dir, "splits", "ratings")
+    folder = out_folder or common.store(spark, data_dir, *common.RATING_SPLITS)
     ratings = tables.ratings(spark, data_dir)
-    labelled = common.rating_splits(spark, data_dir)
+    stamp = common.ratings_fingerprint(spark, data_dir)
+    labelled = common.rating_splits(spark, data_dir, reuse=False)
 
     def write(path: str) -> None:
         sinks.write_split_datasets(labelled.select(*RATING_COLUMNS, "split"), f"{path}/splits")
         stats.quarantine_ratings(ratings).write.mode("errorifexists").parquet(f"{path}/quarantine")
+        storage.write_text(spark, f"{path}/_input_fingerprint", stamp)
 
     current = sinks.write_versioned(spark, folder, write)
     return sinks.read_split_datasets(spark, f"{current}/splits").select(*RATING_COLUMNS, "split")

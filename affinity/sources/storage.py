@@ -135,10 +135,10 @@ def new_version_name() -> str:
 
 
 def publish_version(spark: SparkSession, folder: str, staged: str) -> str:
-    """Point ``folder/CURRENT`` at a fully written version, then drop the one it replaced.
+    """Point ``folder/CURRENT`` at a fully written version; keep only it and the one it replaced.
 
-    The previous version stays readable until the pointer moves, so a failed
-    write never leaves a reader without an artifact.
+    The previous version stays readable after the pointer moves, so neither a
+    failed write nor a concurrent reader is left without an artifact.
     """
     previous = current_version(spark, folder)
     name = staged.rstrip("/").rsplit("/", 1)[-1]
@@ -149,11 +149,20 @@ def publish_version(spark: SparkSession, folder: str, staged: str) -> str:
     if fs.exists(p):
         fs.delete(p, False)
     rename(spark, pointer_tmp, pointer)
-    if previous and previous != name:
-        delete(spark, _join(folder, previous))
+    # Keep the version just replaced for readers still using it; drop older ones.
+    for old in _versions(spark, folder):
+        if old not in (name, previous):
+            delete(spark, _join(folder, old))
     return _join(folder, name)
 
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("v-")]
+
+
 def current_version(spark: SparkSession, folder: str) -> str | None:
     text = read_text(spark, _join(folder, "CURRENT"))
     return text.strip() if text else None
@@ -165,3 +174,16 @@ def current_path(spark: SparkSession, folder: str) -> str | None:
         return None
     path = _join(folder, name)
     return path if exists(spark, path) else None
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files under ``path``: changes when the input does."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ""
+    entries = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return "\n".join(sorted(entries))

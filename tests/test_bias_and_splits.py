@@ -98,3 +98,21 @@ def test_random_split_weights_are_close(spark):
     counts = {r["split"]: r["count"] for r in random_split(df, ["a", "b"]).groupBy("split").count().collect()}
     assert abs(counts["train"] / 20000 - 0.6) < 0.02
     assert abs(counts["validation"] / 20000 - 0.2) < 0.02
+
+
+def test_written_split_is_reused_only_for_unchanged_input(spark, tmp_path):
+    from affinity.plans import common, ratings as rating_jobs
+
+    data_dir = str(tmp_path / "data")
+    schema = "user_id long, item_id long, rating double, ts long"
+    rows = [(u, u, 3.0, u) for u in range(10)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{data_dir}/ratings.parquet")
+    assert common.written_rating_splits(spark, data_dir) is None
+    rating_jobs.split_ratings_by_time(spark, data_dir)
+    reused = common.written_rating_splits(spark, data_dir)
+    assert reused is not None and reused.where("split = 'train'").count() == 6
+    # New ratings arrive: the written split no longer describes the input.
+    more = [(u, u, 3.0, u) for u in range(10, 20)]
+    spark.createDataFrame(more, schema).coalesce(1).write.mode("append").parquet(f"{data_dir}/ratings.parquet")
+    assert common.written_rating_splits(spark, data_dir) is None
+    assert common.rating_splits(spark, data_dir).where("split = 'train'").count() == 12
