@@ -45,6 +45,12 @@ def _as_int_ids(df: DataFrame, cols) -> DataFrame:
     return out
 
 
+def default_blocks(spark, concurrent_fits: int = 1) -> int:
+    """ALS user/item blocks: the cluster's task slots shared among concurrent fits, within [2, 400]."""
+    slots = spark.sparkContext.defaultParallelism
+    return max(2, min(400, slots // max(1, concurrent_fits)))
+
+
 def fit_als(
     train: DataFrame,
     params: FitParams,
@@ -55,7 +61,7 @@ def fit_als(
     """Fit ALS on (user, item, value) rows; every row is one observation."""
     spark = train.sparkSession
     storage.checkpoint_dir(spark)
-    blocks = params.num_blocks or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 200))
+    blocks = params.num_blocks or default_blocks(spark)
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
