@@ -1,0 +1,40 @@
+"""The user-item feedback table and simple views of it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def to_interactions(
+    df: DataFrame, user_col: str = "user_id", item_col: str = "item_id", value_col: str = "rating"
+) -> DataFrame:
+    """(user_id int, item_id int, value double): the shape a factorization trains on; time is dropped."""
+    return df.select(
+        F.col(user_col).cast("int").alias("user_id"),
+        F.col(item_col).cast("int").alias("item_id"),
+        F.col(value_col).cast("double").alias("value"),
+    )
+
+
+def user_item_pairs(df: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
+    """The pairs to score, duplicates kept."""
+    return df.select(user_col, item_col)
+
+
+def position_range(indexed: DataFrame, lo: int, hi: int, pos_col: str = "pos") -> DataFrame:
+    """Rows whose global position lies in [lo, hi), without the position column."""
+    return indexed.where((F.col(pos_col) >= F.lit(lo)) & (F.col(pos_col) < F.lit(hi))).drop(pos_col)
+
+
+def user_history(df: DataFrame, users: DataFrame | Column | int, user_col: str = "user_id") -> DataFrame:
+    """Training rows of one user (an id) or of a table of users (semi join), repeats kept."""
+    if isinstance(users, DataFrame):
+        return df.join(users.select(user_col).distinct(), user_col, "left_semi")
+    value = users if isinstance(users, Column) else F.lit(users)
+    return df.where(F.col(user_col) == value)
+
+
+def sorted_preview(df: DataFrame, order_by: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows in a total order (a bounded top-n, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)

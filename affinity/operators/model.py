@@ -38,7 +38,7 @@ def _as_int_ids(df: DataFrame, cols) -> DataFrame:
     out = df
     for c in cols:
         checked = F.when(
-            F.col(c).between(0, INT_MAX) | F.col(c).between(-INT_MAX - 1, -1),
+            F.col(c).between(-INT_MAX - 1, INT_MAX),
             F.col(c).cast("int"),
         ).otherwise(F.raise_error(F.concat(F.lit(f"{c} does not fit in 32 bits: "), F.col(c).cast("string"))))
         out = out.withColumn(c, checked)
@@ -96,7 +96,8 @@ def score_pairs(model: ALSModel, pairs: DataFrame, prediction: str = "prediction
     pair that repeats is scored once per occurrence and never multiplied.
     """
     user_col, item_col = model.getUserCol(), model.getItemCol()
-    keyed = pairs.withColumn("_u", F.col(user_col).cast("int")).withColumn("_i", F.col(item_col).cast("int"))
+    # An id outside 32 bits cannot be in the model: it becomes null and is dropped as cold.
+    keyed = pairs.withColumn("_u", F.col(user_col).try_cast("int")).withColumn("_i", F.col(item_col).try_cast("int"))
     m = model.copy()
     m.setUserCol("_u").setItemCol("_i").setPredictionCol(prediction).setColdStartStrategy("drop")
     return m.transform(keyed).drop("_u", "_i")

@@ -19,7 +19,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.operators import bias, model as als
+from affinity.operators import bias, ids, model as als
 from affinity.operators import uploads as up
 from affinity.operators.splits import rows_of
 from affinity.operators.tuning import grid_frame, grid_search
@@ -271,12 +271,33 @@ def encoded_play_splits(spark: SparkSession, data_dir: str, users: DataFrame, so
     return play_jobs.encode_play_rows(common.play_splits(spark, data_dir), users, songs)
 
 
+def training_maps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Listener and song maps to train with.
+
+    The maps stored with the current plays model are reused and only extended
+    with keys first seen since, so an id once given never changes; without a
+    stored model they are built from the valid plays and the saved song map.
+    """
+    found = load_saved(spark, plays_model_folder(spark, data_dir))
+    if found is None:
+        users = play_jobs.listener_map(spark, data_dir)
+        songs = play_jobs.song_map(spark, data_dir)
+    else:
+        valid = common.valid_plays(spark, data_dir)
+        path = found[1]
+        users = ids.extend_id_map(spark.read.parquet(f"{path}/user_map"), valid, "user_key", "user_id")
+        songs = ids.extend_id_map(spark.read.parquet(f"{path}/song_map"), valid, "song_key", "song_id")
+    return (
+        users.select("user_key", F.col("user_id").cast("int").alias("user_id")),
+        songs.select("song_key", F.col("song_id").cast("bigint").alias("song_id")),
+    )
+
+
 def fit_play_factors(
     spark: SparkSession, data_dir: str, rank: int = 50, reg_param: float = 0.01, seed: int = 0
 ) -> DataFrame:
     """Implicit-feedback non-negative factors on encoded train plays (counts as confidence)."""
-    users = play_jobs.listener_map(spark, data_dir)
-    songs = play_jobs.song_map(spark, data_dir)
+    users, songs = training_maps(spark, data_dir)
     train = rows_of(encoded_play_splits(spark, data_dir, users, songs), "train")
     params = als.FitParams(rank=rank, reg_param=reg_param, implicit=True, seed=seed)
     model = als.fit_als(train, params, "user_id", "song_id", "plays")
@@ -292,8 +313,8 @@ def tune_plays(
     parallelism: int = GRID_PARALLELISM,
 ) -> DataFrame:
     """Grid-search implicit ALS on train plays; save the best model with the key maps it used."""
-    users = play_jobs.listener_map(spark, data_dir).persist()
-    songs = play_jobs.song_map(spark, data_dir).select("song_key", "song_id").persist()
+    users, songs = training_maps(spark, data_dir)
+    users, songs = users.persist(), songs.persist()
     encoded = encoded_play_splits(spark, data_dir, users, songs)
     train, validation = rows_of(encoded, "train"), rows_of(encoded, "validation")
     base = als.FitParams(rank=ranks[0], reg_param=reg_params[0], implicit=True, seed=seed)

@@ -191,3 +191,32 @@ def test_tuning_saves_grid_params_and_model_and_holdout_needs_it(spark):
     with pytest.raises(Exception):
         model_jobs.tune_ratings(spark, data_dir, ranks=(-1,), reg_params=(0.1,), parallelism=1)
     assert storage.current_path(spark, folder) == current
+
+
+def test_recommend_after_a_feedback_file(spark, tmp_path):
+    from affinity.plans import recommend as rec
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    feedback = tmp_path / "mine.csv"
+    feedback.write_text("1,1,5.0\n1,2,4.0\n")
+    got = rec.recommend_movies_for_file(spark, data_dir, str(feedback), n=5, now=1_500_000_000).collect()
+    assert len(got) == 5 and all(r["user_id"] == 1 for r in got)
+    assert all(r["item_id"] not in (1, 2) for r in got)
+    two = tmp_path / "two.csv"
+    two.write_text("1,1,5.0\n2,2,4.0\n")
+    with pytest.raises(rec.UploadRejected):
+        rec.recommend_movies_for_file(spark, data_dir, str(two))
+
+
+def test_play_key_maps_are_stored_with_the_model_and_reused(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    model_jobs.tune_plays(spark, data_dir, ranks=(2,), reg_params=(0.1,), parallelism=1)
+    _, users1, songs1 = model_jobs.saved_plays_model(spark, data_dir)
+    first = {r["user_key"]: r["user_id"] for r in users1.collect()}
+    first_songs = {r["song_key"]: r["song_id"] for r in songs1.collect()}
+    model_jobs.tune_plays(spark, data_dir, ranks=(3,), reg_params=(0.1,), parallelism=1)
+    _, users2, songs2 = model_jobs.saved_plays_model(spark, data_dir)
+    assert {r["user_key"]: r["user_id"] for r in users2.collect()} == first
+    assert {r["song_key"]: r["song_id"] for r in songs2.collect()} == first_songs
+    report = model_jobs.test_plays_model(spark, data_dir, tune_if_missing=False).first()
+    assert 0 < report["n_scored"] <= report["n_input"]
