@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.sources import storage
+
 
 def _misra_gries(key_col: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,7 +61,9 @@ def heavy_hitters(df: DataFrame, key_col: str, min_share: float = 0.001, k: int
     """
     schema = f"{key_col} string, _est long, _dropped long, _n long, _meta boolean"
     summaries = df.select(F.col(key_col).cast("string").alias(key_col)).mapInPandas(_misra_gries(key_col, k), schema)
-    summaries = summaries.persist()
+    # Read twice (totals and counters): checkpointed so the pass over the rows runs once.
+    storage.checkpoint_dir(df.sparkSession)
+    summaries = summaries.checkpoint()
     totals = summaries.where("_meta").agg(
         F.coalesce(F.sum("_dropped"), F.lit(0)).alias("_d"), F.coalesce(F.sum("_n"), F.lit(0)).alias("_total")
     )

@@ -141,7 +141,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str, rank: int = 30, reg_para
     folder = common.store(spark, data_dir, "models", "roundtrip")
     path = save_model_version(spark, folder, fitted, params)
     loaded = als.load_model(f"{path}/model")
-    pairs = test.select("user_id", "item_id").withColumn("_row", F.monotonically_increasing_id()).persist()
+    # Checkpointed so each row keeps its id across both scoring passes.
+    storage.checkpoint_dir(spark)
+    pairs = test.select("user_id", "item_id").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     before = als.score_pairs(fitted, pairs, "before")
     after = als.score_pairs(loaded, pairs, "after").select("_row", "after")
     return before.join(after, "_row").select("user_id", "item_id", "before", "after")
@@ -200,7 +202,6 @@ def tune_debiased(
 ) -> DataFrame:
     """Grid-search signed ALS on debiased train ratings; score validation with biases added back."""
     _, train, validation, _ = _rating_split_parts(spark, data_dir)
-    train = train.persist()
     debiased = bias.debiased_ratings(train).select("user_id", "item_id", F.col("debiased").alias("rating"))
     val = bias.attach_biases(validation.select("user_id", "item_id", "rating"), train, "left")
     base = als.FitParams(rank=ranks[0], reg_param=reg_params[0], nonnegative=False, seed=seed)
@@ -314,7 +315,6 @@ def tune_plays(
 ) -> DataFrame:
     """Grid-search implicit ALS on train plays; save the best model with the key maps it used."""
     users, songs = training_maps(spark, data_dir)
-    users, songs = users.persist(), songs.persist()
     encoded = encoded_play_splits(spark, data_dir, users, songs)
     train, validation = rows_of(encoded, "train"), rows_of(encoded, "validation")
     base = als.FitParams(rank=ranks[0], reg_param=reg_params[0], implicit=True, seed=seed)

@@ -186,7 +186,7 @@ def stream_recommend_uploaders(spark: SparkSession, data_dir: str, n: int = 20)
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
         staged = _staged_before(spark, raw_path, UPLOAD_SCHEMA, batch_id)
-        owners = up.upload_owners(staged).persist()
+        owners = up.upload_owners(staged)
         ok = up.usable(owners, up.RATING)
         served = read_batches(spark, recs_path, recs_schema).where(F.col("batch_id") < F.lit(batch_id))
         new_ok = ok.join(served.select("upload_id").distinct(), "upload_id", "left_anti").select(
@@ -196,14 +196,13 @@ def stream_recommend_uploaders(spark: SparkSession, data_dir: str, n: int = 20)
             spark.createDataFrame([], recs_schema).write.mode("overwrite").parquet(f"{recs_path}/batch_id={batch_id}")
             return
         accepted = up.accepted_rating_lines(staged, owners)
-        combined = up.append_to_training(train, accepted).persist()
+        combined = up.append_to_training(train, accepted)
         model = fit_als(combined, FitParams(rank=30, reg_param=0.1))
         recs = recommend_unseen(model, new_ok.select("user_id"), combined, catalog.select("item_id"), n)
         out = attach_titles(recs, catalog).join(new_ok, "user_id")
         out.select("upload_id", "user_id", "position", "item_id", "title", "score").write.mode("overwrite").parquet(
             f"{recs_path}/batch_id={batch_id}"
         )
-        combined.unpersist()
 
     run_available(stream_table(spark, data_dir, "uploads"), folder, write)
     return read_batches(spark, recs_path, recs_schema).drop("batch_id")
