@@ -116,3 +116,25 @@ def test_written_split_is_reused_only_for_unchanged_input(spark, tmp_path):
     spark.createDataFrame(more, schema).coalesce(1).write.mode("append").parquet(f"{data_dir}/ratings.parquet")
     assert common.written_rating_splits(spark, data_dir) is None
     assert common.rating_splits(spark, data_dir).where("split = 'train'").count() == 12
+
+
+def test_a_timestamp_holding_a_third_of_the_rows_is_spread_and_numbered(spark):
+    from affinity.operators.ordering import TIE, with_tiebreak
+
+    hot = spark.range(3000).select(F.lit(7).cast("long").alias("user_id"), (F.col("id") % 50).alias("item_id"),
+                                   F.lit(4.0).alias("rating"), F.lit(500).cast("long").alias("ts"))
+    rest = spark.range(6000).select((F.col("id") % 97).alias("user_id"), (F.col("id") % 31).alias("item_id"),
+                                    F.lit(3.0).alias("rating"), F.col("id").alias("ts"))
+    df = hot.unionByName(rest).repartition(8)
+    pos = global_index(df, ["ts", "user_id", "item_id", "rating"], num_partitions=8)
+    rows = pos.select("pos", "ts", "user_id", "item_id").collect()
+    assert sorted(r["pos"] for r in rows) == list(range(9000))
+    ordered = [(r["ts"], r["user_id"], r["item_id"]) for r in sorted(rows, key=lambda r: r["pos"])]
+    assert ordered == sorted(ordered)
+    # The hot timestamp is split over several range partitions, not one task.
+    ranged = with_tiebreak(df).repartitionByRange(8, "ts", "user_id", "item_id", "rating", TIE)
+    hot_parts = ranged.where("ts = 500").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot_parts >= 2
+    split = chronological_split(df)
+    counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    assert counts == {"train": 5400, "validation": 1800, "test": 1800}

@@ -118,3 +118,13 @@ def test_versioned_write_keeps_previous_on_failure(spark, tmp_path):
     assert spark.read.parquet(first).count() == 3
     with pytest.raises(FileNotFoundError):
         sinks.read_best_params(spark, str(tmp_path / "missing.csv"))
+
+
+def test_command_line_runner_writes_a_job_result(spark, tmp_path):
+    from affinity import cli
+
+    assert "split_ratings_by_time" in cli.jobs() and "saved_plays_model" not in cli.jobs()
+    out = str(tmp_path / "mean")
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert cli.main(["global_mean", data_dir, "--out", out, "--show", "0"]) == 0
+    assert spark.read.parquet(out).count() == 1
