@@ -130,6 +130,11 @@ def baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.baseline_error(common.rating_splits(spark, data_dir))
 
 
+def baseline_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the mean and bias predictors per bucket of the user's training activity."""
+    return bias.baseline_error_by_activity(common.rating_splits(spark, data_dir))
+
+
 def baseline_top20(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """For every training user, the best n unseen catalog movies by mu + b_i + b_u, with titles."""
     train = common.train_ratings(spark, data_dir)
@@ -282,6 +287,22 @@ SELECT split, predictor, count(*) AS n_input, count(score) AS n_scored,
 FROM scored GROUP BY split, predictor
 """
 
+BASELINE_ERROR_BY_ACTIVITY_SQL = f"""
+WITH {_BIASES_SQL}, h AS (SELECT * FROM ({RATING_SPLITS_SQL}) WHERE split IN ('validation', 'test')),
+act AS (SELECT user_id, count(*) AS n FROM t GROUP BY user_id),
+rows AS (
+  SELECT h.split, CAST(floor(log2(act.n)) AS INTEGER) AS activity_bucket, h.rating,
+         mu AS mean_score, mu + ib.item_bias + ub.user_bias AS bias_score
+  FROM h LEFT JOIN ib USING (item_id) LEFT JOIN ub USING (user_id) LEFT JOIN act USING (user_id), m),
+scored AS (
+  SELECT split, activity_bucket, 'mean' AS predictor, rating, mean_score AS score FROM rows
+  UNION ALL
+  SELECT split, activity_bucket, 'bias', rating, bias_score FROM rows)
+SELECT split, activity_bucket, predictor, count(*) AS n_input, count(score) AS n_scored,
+       avg((rating - score) * (rating - score)) AS mse, sqrt(avg((rating - score) * (rating - score))) AS rmse
+FROM scored GROUP BY split, activity_bucket, predictor
+"""
+
 BASELINE_TOP20_SQL = f"""
 WITH {_BIASES_SQL}, c AS ({LATEST_CATALOG_SQL}),
 users AS (SELECT DISTINCT user_id FROM t),
