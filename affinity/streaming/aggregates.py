@@ -7,6 +7,8 @@ late, so state is kept per key for good. Distinct counts keep state at the
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ from affinity.streaming.runner import (
 
 
 def _run_keyed(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, keys: list[str], schema: str) -> DataFrame:
-    folder = job_folder(spark, data_dir, job)
+    # State written for one aggregate shape cannot be resumed by another, so the
+    # shape is part of the folder name.
+    shape = hashlib.sha1(agg.schema.simpleString().encode("utf-8")).hexdigest()[:8]
+    folder = job_folder(spark, data_dir, f"{job}-{shape}")
     changes = f"{folder}/changes"
     run_available(agg, folder, batch_writer(changes), output_mode="update")
     return latest_per_key(read_batches(spark, changes, schema), keys)
