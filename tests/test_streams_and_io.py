@@ -3,11 +3,10 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from affinity.sources import sinks, storage, text
 from affinity.streaming import aggregates, ingest
-from affinity.streaming.runner import batch_writer, latest_per_key, read_batches, run_available
+from affinity.streaming.runner import batch_writer, latest_per_key, read_batches
 
 
 def _write_chunk(spark, rows, schema, path):
