@@ -16,7 +16,7 @@ from affinity.operators import ids
 from affinity.operators import uploads as up
 from affinity.operators.catalog import attach_titles, latest_catalog
 from affinity.operators.model import FitParams, fit_als
-from affinity.operators.ordering import TIE, before_cut, positional_cuts, with_tiebreak
+from affinity.operators.ordering import global_index
 from affinity.operators.recommend import recommend_unseen
 from affinity.operators.splits import RATING_COLUMNS, RATING_ORDER, SPLITS
 from affinity.plans import common
@@ -138,36 +138,110 @@ def stream_extend_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Time split --------------------------------------------------------------------
 
 
+DAY = 86400
+BLOCK = 32 * DAY
+
+
 def stream_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label arriving ratings by their position in the global time order of all ratings so far.
 
-    Each batch computes the exact 60 and 80 percent cut keys over every valid
-    row seen up to it and labels its own rows against them; rows keep the
-    label they were given. With the whole feed in one batch this equals the
-    batch split.
+    Each batch places the exact 60 and 80 percent cuts among every valid row
+    seen up to it and labels its own rows; rows keep the label they were given.
+    The work per batch does not grow with the history: a running count of rows
+    per UTC day (one row per day) locates the day holding each cut, and only
+    that day's rows (in their 32-day folder) are read and numbered. With
+    the whole feed in one batch this equals the batch split.
     """
     folder = job_folder(spark, data_dir, "time_split")
-    seen_path, labels_path = f"{folder}/seen", f"{folder}/labels"
+    seen_path, hist_path, labels_path = f"{folder}/seen", f"{folder}/day_counts", f"{folder}/labels"
     schema = "user_id bigint, item_id bigint, rating double, ts bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(valid_rating()).write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
-        seen = read_batches(spark, seen_path, schema).where(F.col("batch_id") <= F.lit(batch_id))
-        keyed = with_tiebreak(seen)
-        _, cuts = positional_cuts(keyed, list(RATING_ORDER), [0.6, 0.8])
-        split = (
-            F.when(before_cut(keyed, RATING_ORDER, cuts[0]), F.lit(SPLITS[0]))
-            .when(before_cut(keyed, RATING_ORDER, cuts[1]), F.lit(SPLITS[1]))
-            .otherwise(F.lit(SPLITS[2]))
+        rows = (
+            batch.where(valid_rating())
+            .withColumn("day", F.floor(F.col("ts") / F.lit(DAY)).cast("long"))
+            .withColumn("block", F.floor(F.col("ts") / F.lit(BLOCK)).cast("long"))
+        )
+        # Range-partitioned and sorted on ts: each file covers a short span, so
+        # reading one day prunes to its block folder and skips row groups.
+        parts_n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        (
+            rows.repartitionByRange(parts_n, "ts")
+            .sortWithinPartitions("ts")
+            .write.mode("overwrite")
+            .partitionBy("block")
+            .parquet(f"{seen_path}/batch_id={batch_id}")
         )
-        labelled = keyed.where(F.col("batch_id") == F.lit(batch_id)).withColumn("split", split).drop(TIE, "batch_id")
-        labelled.write.mode("overwrite").parquet(f"{labels_path}/batch_id={batch_id}")
+        counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+        previous = read_batches(spark, hist_path, "day long, n long").where(F.col("batch_id") == F.lit(batch_id - 1))
+        running = previous.drop("batch_id").unionByName(counts).groupBy("day").agg(F.sum("n").alias("n"))
+        running.write.mode("overwrite").parquet(f"{hist_path}/batch_id={batch_id}")
+        # One row per day with data: bounded by the calendar, not by the feed.
+        days = sorted((r["day"], r["n"]) for r in spark.read.parquet(f"{hist_path}/batch_id={batch_id}").collect())
+        total = sum(n for _, n in days)
+        cut_days = _cut_days(days, [total * 6 // 10, total * 8 // 10])
+        mine = spark.read.parquet(seen_path).where(F.col("batch_id") == F.lit(batch_id))
+        label = _label_by_day(cut_days)
+        plain = mine.where(~F.col("day").isin([d for d, _ in cut_days if d is not None])).withColumn("split", label)
+        parts = [plain]
+        for day in sorted({d for d, _ in cut_days if d is not None}):
+            band = spark.read.parquet(seen_path).where(
+                (F.col("block") == F.lit(day * DAY // BLOCK))
+                & (F.col("day") == F.lit(day))
+                & (F.col("batch_id") <= F.lit(batch_id))
+            )
+            numbered = global_index(band, list(RATING_ORDER), pos_col="_pos")
+            split = _label_in_band(day, cut_days)
+            parts.append(numbered.where(F.col("batch_id") == F.lit(batch_id)).withColumn("split", split).drop("_pos"))
+        labelled = parts[0]
+        for p in parts[1:]:
+            labelled = labelled.unionByName(p)
+        labelled.select(*RATING_COLUMNS, "split").write.mode("overwrite").parquet(f"{labels_path}/batch_id={batch_id}")
 
     run_available(stream_table(spark, data_dir, "ratings"), folder, write)
     labels = read_batches(spark, labels_path, f"{schema}, split string")
     return labels.select(*RATING_COLUMNS, "split", F.col("batch_id").alias("assigned_in_batch"))
 
 
+def _cut_days(days: list[tuple[int, int]], targets: list[int]) -> list[tuple[int | None, int]]:
+    """For each target position: the day holding it and its offset within that day (None past the end)."""
+    out = []
+    for t in targets:
+        below = 0
+        found = (None, 0)
+        for day, n in days:
+            if t < below + n:
+                found = (day, t - below)
+                break
+            below += n
+        out.append(found)
+    return out
+
+
+def _label_by_day(cut_days) -> F.Column:
+    """Split of a row whose day holds no cut: days before the first cut day train, and so on."""
+    (d1, _), (d2, _) = cut_days
+    if d1 is None:
+        return F.lit(SPLITS[0])
+    day = F.col("day")
+    expr = F.when(day < F.lit(d1), F.lit(SPLITS[0]))
+    if d2 is None:
+        return expr.otherwise(F.lit(SPLITS[1]))
+    return expr.when(day < F.lit(d2), F.lit(SPLITS[1])).otherwise(F.lit(SPLITS[2]))
+
+
+def _label_in_band(day: int, cut_days) -> F.Column:
+    """Split of a numbered row of a day that holds one or both cuts."""
+    (d1, o1), (d2, o2) = cut_days
+    pos = F.col("_pos")
+    if d1 == day and d2 == day:
+        return F.when(pos < F.lit(o1), F.lit(SPLITS[0])).when(pos < F.lit(o2), F.lit(SPLITS[1])).otherwise(F.lit(SPLITS[2]))
+    if d1 == day:
+        after = SPLITS[1] if d2 is None or d2 > day else SPLITS[2]
+        return F.when(pos < F.lit(o1), F.lit(SPLITS[0])).otherwise(F.lit(after))
+    return F.when(pos < F.lit(o2), F.lit(SPLITS[1])).otherwise(F.lit(SPLITS[2]))
+
+
 # Recommendations for uploaders ---------------------------------------------------
 
 

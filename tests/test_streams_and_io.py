@@ -127,3 +127,28 @@ def test_command_line_runner_writes_a_job_result(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert cli.main(["global_mean", data_dir, "--out", out, "--show", "0"]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_stream_time_split_labels_each_batch_against_everything_seen(spark, tmp_path):
+    import random
+
+    from affinity.operators.splits import chronological_split
+
+    data_dir = str(tmp_path / "feed")
+    os.makedirs(data_dir)
+    schema = "user_id long, item_id long, rating double, ts long"
+    rng = random.Random(5)
+    day = 86400
+    first = [(u, u % 7, 3.0, 10 * day + rng.randint(0, 40 * day)) for u in range(40)]
+    # The second chunk has later rows and some late ones (older than rows already seen).
+    second = [(100 + u, u % 5, 4.0, rng.randint(0, 70 * day)) for u in range(30)]
+    _write_chunk(spark, first, schema, f"{data_dir}/ratings.parquet")
+    out1 = {(r["user_id"], r["item_id"]): r["split"] for r in ingest.stream_time_split(spark, data_dir).collect()}
+    batch1 = chronological_split(spark.createDataFrame(first, schema))
+    assert out1 == {(r["user_id"], r["item_id"]): r["split"] for r in batch1.collect()}
+    _write_chunk(spark, second, schema, f"{data_dir}/ratings-0001.parquet")
+    out2 = {(r["user_id"], r["item_id"]): r["split"] for r in ingest.stream_time_split(spark, data_dir).collect()}
+    both = chronological_split(spark.createDataFrame(first + second, schema))
+    expected_new = {(r["user_id"], r["item_id"]): r["split"] for r in both.collect() if r["user_id"] >= 100}
+    assert {k: v for k, v in out2.items() if k[0] >= 100} == expected_new
+    assert {k: v for k, v in out2.items() if k[0] < 100} == out1
