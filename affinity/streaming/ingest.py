@@ -35,6 +35,39 @@ def _staged_before(spark: SparkSession, path: str, schema: str, batch_id: int) -
 
 # Uploads -----------------------------------------------------------------------
 
+UPLOAD_BUCKETS = 256
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("upload_id")), F.lit(UPLOAD_BUCKETS)).cast("int")
+
+
+def _stage_by_upload(batch: DataFrame, path: str) -> None:
+    """Stage raw upload rows in hash buckets of upload_id; a batch re-reads only buckets it touches.
+
+    Range partitioning on (bucket, upload_id, line_no) keeps files few and
+    spreads even a very large upload over several tasks.
+    """
+    parts_n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (
+        batch.withColumn("bucket", _bucket())
+        .repartitionByRange(parts_n, "bucket", "upload_id", "line_no")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def _staged_uploads(spark: SparkSession, raw_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Staged rows (batches up to ``batch_id``) in the buckets of the uploads in ``batch``."""
+    # At most UPLOAD_BUCKETS values.
+    buckets = [r["b"] for r in batch.select(_bucket().alias("b")).distinct().collect()]
+    staged = spark.read.parquet(raw_path).where(
+        (F.col("batch_id") <= F.lit(batch_id)) & F.col("bucket").isin(buckets)
+    )
+    return staged.select("upload_id", "line_no", "kind", "received", "line")
+
+
 INGEST_SCHEMA = (
     "upload_id bigint, line_no int, kind string, owner string, item string, value double, "
     "received timestamp, status string, reason string"
@@ -74,18 +107,19 @@ def _upload_view(raw: DataFrame) -> DataFrame:
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted upload lines, each once, however the uploads' lines were spread over batches.
 
-    Per batch: stage the raw rows, then rewrite the current state of every
-    upload the batch touched (status over all its staged lines, accepted lines
-    or quarantined lines with reasons). The feedback table is the latest state
-    of each upload, filtered to status 'ok'.
+    Per batch: stage the raw rows (bucketed by upload), then rewrite the
+    current state of every upload the batch touched (status over all its
+    staged lines, accepted lines or quarantined lines with reasons), reading
+    only the touched buckets. The feedback table is the latest state of each
+    upload, filtered to status 'ok'.
     """
     folder = job_folder(spark, data_dir, "ingest_uploads")
     raw_path, state_path = f"{folder}/raw", f"{folder}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
+        _stage_by_upload(batch, f"{raw_path}/batch_id={batch_id}")
         touched = batch.select("upload_id").distinct()
-        staged = _staged_before(spark, raw_path, UPLOAD_SCHEMA, batch_id).join(touched, "upload_id", "left_semi")
+        staged = _staged_uploads(spark, raw_path, batch, batch_id).join(touched, "upload_id", "left_semi")
         _upload_view(staged).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
 
     run_available(stream_table(spark, data_dir, "uploads"), folder, write)
@@ -259,6 +293,7 @@ def stream_recommend_uploaders(spark: SparkSession, data_dir: str, n: int = 20)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
+        # Refitting needs every usable upload so far, so all staged rows are read here.
         staged = _staged_before(spark, raw_path, UPLOAD_SCHEMA, batch_id)
         owners = up.upload_owners(staged)
         ok = up.usable(owners, up.RATING)

@@ -152,3 +152,23 @@ def test_stream_time_split_labels_each_batch_against_everything_seen(spark, tmp_
     expected_new = {(r["user_id"], r["item_id"]): r["split"] for r in both.collect() if r["user_id"] >= 100}
     assert {k: v for k, v in out2.items() if k[0] >= 100} == expected_new
     assert {k: v for k, v in out2.items() if k[0] < 100} == out1
+
+
+def test_stream_ingest_holds_back_an_upload_spoiled_by_a_later_chunk(spark, tmp_path):
+    import datetime
+
+    data_dir = str(tmp_path / "feed")
+    os.makedirs(data_dir)
+    schema = "upload_id long, line_no int, kind string, received timestamp, line string"
+    at = datetime.datetime(2017, 1, 3, 10, 0, 0)
+    # Made-up upload lines: upload 1 is clean, upload 2 gets a bad line in the second chunk.
+    first = [(1, 1, "rating", at, "5,10,4.0"), (1, 2, "rating", at, "5,11,3.5"), (2, 1, "play", at, "k1,SOA,3")]
+    second = [(2, 2, "play", at, "k1,SOB,many"), (1, 2, "rating", at, "5,11,3.5")]
+    _write_chunk(spark, first, schema, f"{data_dir}/uploads.parquet")
+    got1 = sorted((r["upload_id"], r["line_no"]) for r in ingest.stream_ingest_uploads(spark, data_dir).collect())
+    assert got1 == [(1, 1), (1, 2), (2, 1)]
+    _write_chunk(spark, second, schema, f"{data_dir}/uploads-0001.parquet")
+    got2 = sorted((r["upload_id"], r["line_no"], r["owner"]) for r in ingest.stream_ingest_uploads(spark, data_dir).collect())
+    assert got2 == [(1, 1, "5"), (1, 2, "5")]
+    held = {r["upload_id"] for r in ingest.ingest_quarantine(spark, data_dir).collect()}
+    assert held == {2}
