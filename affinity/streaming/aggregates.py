@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from affinity.functions.validity import utc_day, valid_play, valid_rating
 from affinity.streaming.runner import (
-    batch_writer,
     job_folder,
-    latest_per_key,
-    read_batches,
+    keyed_changelog_writer,
+    read_keyed_state,
     run_available,
     stream_table,
 )
@@ -28,9 +27,9 @@ def _run_keyed(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, key
     # shape is part of the folder name.
     shape = hashlib.sha1(agg.schema.simpleString().encode("utf-8")).hexdigest()[:8]
     folder = job_folder(spark, data_dir, f"{job}-{shape}")
-    changes = f"{folder}/changes"
-    run_available(agg, folder, batch_writer(changes), output_mode="update")
-    return latest_per_key(read_batches(spark, changes, schema), keys)
+    state = f"{folder}/state"
+    run_available(agg, folder, keyed_changelog_writer(spark, state, keys, schema), output_mode="update")
+    return read_keyed_state(spark, state, keys, schema)
 
 
 def stream_item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

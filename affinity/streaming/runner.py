@@ -81,3 +81,56 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the latest batch for each key of an update-mode changelog."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+
+
+SNAPSHOT_EVERY = 16
+
+
+def keyed_changelog_writer(spark: SparkSession, path: str, keys: list[str], schema: str, every: int = SNAPSHOT_EVERY):
+    """Changelog sink for update-mode state, with a snapshot of the latest rows every ``every`` batches.
+
+    Batch b writes its changed keys to ``path/changes/batch_id=b``; when
+    b + 1 is a multiple of ``every`` it also writes ``path/snapshots/upto=b``,
+    the latest row per key so far. Both writes overwrite their own folder, so a
+    replayed batch is harmless.
+    """
+    changes = f"{path}/changes"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        if (batch_id + 1) % every == 0:
+            current = read_keyed_state(spark, path, keys, schema, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{path}/snapshots/upto={batch_id}")
+
+    return write
+
+
+def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> int | None:
+    folder = f"{path}/snapshots"
+    if not storage.exists(spark, folder):
+        return None
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marks = []
+    for st in fs.listStatus(fs_path):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and storage.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            mark = int(name.split("=", 1)[1])
+            if upto is None or mark < upto:
+                marks.append(mark)
+    return max(marks) if marks else None
+
+
+def read_keyed_state(
+    spark: SparkSession, path: str, keys: list[str], schema: str, upto: int | None = None
+) -> DataFrame:
+    """Latest row per key: the newest complete snapshot plus the changes written after it."""
+    mark = _latest_snapshot(spark, path, upto)
+    changes = read_batches(spark, f"{path}/changes", schema)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    if mark is None:
+        return latest_per_key(changes, keys)
+    snapshot = spark.read.parquet(f"{path}/snapshots/upto={mark}").withColumn("batch_id", F.lit(mark).cast("bigint"))
+    recent = changes.where(F.col("batch_id") > F.lit(mark))
+    return latest_per_key(snapshot.unionByName(recent), keys)

@@ -172,3 +172,19 @@ def test_stream_ingest_holds_back_an_upload_spoiled_by_a_later_chunk(spark, tmp_
     assert got2 == [(1, 1, "5"), (1, 2, "5")]
     held = {r["upload_id"] for r in ingest.ingest_quarantine(spark, data_dir).collect()}
     assert held == {2}
+
+
+def test_keyed_state_with_snapshots_equals_plain_latest(spark, tmp_path):
+    from affinity.streaming.runner import keyed_changelog_writer, read_keyed_state
+
+    path = str(tmp_path / "state")
+    schema = "k string, v long"
+    write = keyed_changelog_writer(spark, path, ["k"], schema, every=3)
+    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
+    for b, rows in enumerate(updates):
+        write(spark.createDataFrame(rows, schema), b)
+    assert os.path.isdir(f"{path}/snapshots/upto=2")
+    got = {r["k"]: r["v"] for r in read_keyed_state(spark, path, ["k"], schema).collect()}
+    assert got == {"a": 9, "b": 7, "c": 5}
+    at2 = {r["k"]: r["v"] for r in read_keyed_state(spark, path, ["k"], schema, upto=2).collect()}
+    assert at2 == {"a": 2, "b": 1, "c": 5}
