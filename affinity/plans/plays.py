@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from affinity.operators import ids, sketches, stats
 from affinity.operators.splits import rows_of
 from affinity.plans import common
-from affinity.sources import sinks, tables
+from affinity.sources import sinks, storage, tables, text
 
 PLAY_COLUMNS = ("user_key", "song_key", "plays")
 
@@ -41,6 +41,22 @@ def split_plays_at_random(
     return sinks.read_split_datasets(spark, f"{current}/splits").select(*PLAY_COLUMNS, "split")
 
 
+def export_play_splits_text(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Write the play split as tab-separated ``user song count`` text per split and read it back."""
+    labelled = common.play_splits(spark, data_dir).select(*PLAY_COLUMNS, "split")
+    folder = out_folder or common.store(spark, data_dir, "exports", "play-splits-text")
+    current = sinks.write_versioned(spark, folder, lambda path: text.write_play_splits(labelled, path))
+    parts = [
+        text.read_plays(spark, f"{current}/split={name}").withColumn("split", F.lit(name))
+        for name in ("train", "validation", "test")
+        if storage.exists(spark, f"{current}/split={name}")
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*PLAY_COLUMNS, "split")
+
+
 def listener_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.build_id_map(common.valid_plays(spark, data_dir), "user_key", "user_id")
 
@@ -216,3 +232,5 @@ SELECT user_key, count(*) AS n_train_rows, count(DISTINCT song_key) AS n_heard,
        max(c.s) - count(DISTINCT song_key) AS n_candidates
 FROM s, c WHERE split = 'train' GROUP BY user_key
 """
+
+EXPORT_PLAY_SPLITS_TEXT_SQL = PLAY_SPLITS_SQL

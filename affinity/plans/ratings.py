@@ -15,7 +15,7 @@ from affinity.operators.splits import (
     time_cutoffs,
 )
 from affinity.plans import common
-from affinity.sources import sinks, storage, tables
+from affinity.sources import sinks, storage, tables, text
 
 
 def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,26 @@ def split_ratings_by_time(spark: SparkSession, data_dir: str, out_folder: str |
     return sinks.read_split_datasets(spark, f"{current}/splits").select(*RATING_COLUMNS, "split")
 
 
+def export_rating_splits_text(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Write the time split as ``user::item::rating::ts`` text, one folder per split, and read it back.
+
+    The text is the interchange format of older tools; reading it back with
+    the strict reader proves every row survives the round trip.
+    """
+    labelled = common.rating_splits(spark, data_dir)
+    folder = out_folder or common.store(spark, data_dir, "exports", "rating-splits-text")
+    current = sinks.write_versioned(spark, folder, lambda path: text.write_rating_splits(labelled, path, mode="errorifexists"))
+    parts = [
+        text.read_ratings(spark, f"{current}/split={name}").withColumn("split", F.lit(name))
+        for name in ("train", "validation", "test")
+        if storage.exists(spark, f"{current}/split={name}")
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*RATING_COLUMNS, "split")
+
+
 def approx_time_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_cutoffs(tables.ratings(spark, data_dir))
 
@@ -387,3 +407,5 @@ USER_ACTIVITY_BUCKETS_SQL = f"""
 SELECT CAST(floor(log2(n)) AS INTEGER) AS bucket, count(*) AS n_users, sum(n) AS n_rows, max(n) AS max_n
 FROM (SELECT user_id, count(*) AS n FROM ({VALID_RATINGS_SQL}) GROUP BY user_id) GROUP BY 1
 """
+
+EXPORT_RATING_SPLITS_TEXT_SQL = RATING_SPLITS_SQL
