@@ -188,3 +188,24 @@ def test_keyed_state_with_snapshots_equals_plain_latest(spark, tmp_path):
     assert got == {"a": 9, "b": 7, "c": 5}
     at2 = {r["k"]: r["v"] for r in read_keyed_state(spark, path, ["k"], schema, upto=2).collect()}
     assert at2 == {"a": 2, "b": 1, "c": 5}
+
+
+def test_play_splits_never_overwrite_and_append_is_idempotent(spark, tmp_path):
+    from affinity.plans import plays, uploads
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "play-splits")
+    first = plays.split_plays_at_random(spark, data_dir, out_path=out).count()
+    assert first > 0
+    with pytest.raises(Exception):
+        plays.split_plays_at_random(spark, data_dir, out_path=out)
+    a = sorted(tuple(r) for r in uploads.append_uploads_to_training(spark, data_dir).collect())
+    b = sorted(tuple(r) for r in uploads.append_uploads_to_training(spark, data_dir).collect())
+    assert a == b
+    from affinity.operators import uploads as up
+    from affinity.sources import tables
+
+    accepted = up.accepted_rating_lines(tables.uploads(spark, data_dir))
+    lines = accepted.select("upload_id", "line_no").distinct().count()
+    # Every accepted line once, even for uploads delivered twice.
+    assert sum(1 for r in a if r[4] is not None) == lines == accepted.count()
