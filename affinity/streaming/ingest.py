@@ -117,10 +117,14 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_path, state_path = f"{folder}/raw", f"{folder}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _stage_by_upload(batch, f"{raw_path}/batch_id={batch_id}")
-        touched = batch.select("upload_id").distinct()
-        staged = _staged_uploads(spark, raw_path, batch, batch_id).join(touched, "upload_id", "left_semi")
-        _upload_view(staged).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            _stage_by_upload(batch, f"{raw_path}/batch_id={batch_id}")
+            touched = batch.select("upload_id").distinct()
+            staged = _staged_uploads(spark, raw_path, batch, batch_id).join(touched, "upload_id", "left_semi")
+            _upload_view(staged).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     run_available(stream_table(spark, data_dir, "uploads"), folder, write)
     state = read_batches(spark, state_path, INGEST_SCHEMA)
@@ -206,7 +210,9 @@ def stream_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
             .partitionBy("block")
             .parquet(f"{seen_path}/batch_id={batch_id}")
         )
-        counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+        counts = (
+            spark.read.parquet(f"{seen_path}/batch_id={batch_id}").groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+        )
         previous = read_batches(spark, hist_path, "day long, n long").where(F.col("batch_id") == F.lit(batch_id - 1))
         running = previous.drop("batch_id").unionByName(counts).groupBy("day").agg(F.sum("n").alias("n"))
         running.write.mode("overwrite").parquet(f"{hist_path}/batch_id={batch_id}")
