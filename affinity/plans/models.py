@@ -19,6 +19,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.functions.validity import log2_bucket
 from affinity.operators import bias, ids, model as als
 from affinity.operators import uploads as up
 from affinity.operators.splits import rows_of
@@ -254,6 +255,35 @@ def rating_model_for_serving(
     return als.fit_als(train, als.FitParams(rank=rank, reg_param=reg))
 
 
+def model_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the serving ratings model per bucket of the user's training activity.
+
+    bucket = floor(log2(n)) for n, the user's training rows; users without
+    training rows form the null bucket (they are never scored). Uses the saved
+    model, or one fitted with the saved best parameters (not saved).
+    """
+    _, train, _, test = _rating_split_parts(spark, data_dir)
+    model = rating_model_for_serving(spark, data_dir, train, refit=False)
+    activity = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = test.select("user_id", "item_id", "rating").withColumn("_row", F.monotonically_increasing_id())
+    storage.checkpoint_dir(spark)
+    # Checkpointed so each test row keeps its id for the join with its score.
+    rows = rows.checkpoint()
+    scored = als.score_pairs(model, rows).select("_row", "prediction")
+    err = F.col("rating") - F.col("prediction").cast("double")
+    joined = (
+        rows.join(activity, "user_id", "left")
+        .join(scored, "_row", "left")
+        .withColumn("activity_bucket", F.when(F.col("_n").isNotNull(), log2_bucket(F.col("_n"))))
+    )
+    out = joined.groupBy("activity_bucket").agg(
+        F.count(F.lit(1)).alias("n_input"),
+        F.count("prediction").alias("n_scored"),
+        F.avg(F.when(F.col("prediction").isNotNull(), err * err)).alias("mse"),
+    )
+    return out.select("activity_bucket", "n_input", "n_scored", "mse", F.sqrt("mse").alias("rmse"))
+
+
 def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors of the serving model: loaded when no usable upload is pending, refitted otherwise."""
     raw = tables.uploads(spark, data_dir)

@@ -220,3 +220,20 @@ def test_play_key_maps_are_stored_with_the_model_and_reused(spark):
     assert {r["song_key"]: r["song_id"] for r in songs2.collect()} == first_songs
     report = model_jobs.test_plays_model(spark, data_dir, tune_if_missing=False).first()
     assert 0 < report["n_scored"] <= report["n_input"]
+
+
+def test_model_error_by_activity_adds_up_to_the_holdout_error(spark):
+    from affinity.plans import common
+    from affinity.operators.splits import rows_of
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    buckets = model_jobs.model_error_by_activity(spark, data_dir).collect()
+    train = rows_of(common.rating_splits(spark, data_dir), "train")
+    test = rows_of(common.rating_splits(spark, data_dir), "test")
+    model = model_jobs.rating_model_for_serving(spark, data_dir, train, refit=False)
+    overall = model_jobs.holdout_ratings_error(model, test).first()
+    assert sum(r["n_input"] for r in buckets) == overall["n_input"]
+    assert sum(r["n_scored"] for r in buckets) == overall["n_scored"]
+    sse = sum(r["mse"] * r["n_scored"] for r in buckets if r["n_scored"])
+    assert sse / overall["n_scored"] == pytest.approx(overall["mse"], rel=1e-9)
+    assert all(r["n_scored"] == 0 for r in buckets if r["activity_bucket"] is None)
