@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,10 +64,17 @@ def _is_uuid_leaf(path: str) -> bool:
 
 def dataset_store(spark: SparkSession, data_dir: str) -> str:
     """Artifact folder for one input dataset, so models of different inputs never mix."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1(_canonical(data_dir).encode("utf-8")).hexdigest()[:16]
     return _join(store_root(spark), f"data-{key}")
 
 
+def _canonical(path: str) -> str:
+    """Scheme-qualified paths (hdfs://, s3a://, file:) as given; local paths made absolute."""
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return path.rstrip("/")
+    return os.path.abspath(path)
+
+
 def _join(*parts: str) -> str:
     head, *rest = parts
     out = head.rstrip("/")
