@@ -112,7 +112,8 @@ def error_metrics(holdout: DataFrame, scored: DataFrame, label: str = "rating",
 
 
 def save_model(model: ALSModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a new folder; an existing one is an error, never replaced."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> ALSModel:

@@ -1,8 +1,8 @@
 """Writers for job outputs: splits, grid results, best parameters, models and key maps.
 
 Outputs that later jobs read are versioned: a run writes a new folder and then
-moves the folder's ``CURRENT`` pointer, so readers see either the old complete
-output or the new complete output, never a half-written one.
+adds a pointer naming it, so readers see either the old complete output or the
+new complete output, never a half-written one. Nothing earlier is removed.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -99,7 +100,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library wrote itself (staging or superseded versions)."""
+    """Remove a folder this run wrote itself (a staged version whose write failed)."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -116,9 +117,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (a pointer to the current artifact version)."""
+    """Write a small new file (a pointer or a fingerprint); an existing file is an error."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -143,37 +144,36 @@ def new_version_name() -> str:
 
 
 def publish_version(spark: SparkSession, folder: str, staged: str) -> str:
-    """Point ``folder/CURRENT`` at a fully written version; keep only it and the one it replaced.
+    """Make a fully written version current by adding a new pointer file.
 
-    The previous version stays readable after the pointer moves, so neither a
-    failed write nor a concurrent reader is left without an artifact.
+    Pointers are never rewritten or removed: each publish adds
+    ``CURRENT-<time>-<id>`` naming its version, and the newest pointer wins.
+    Earlier versions stay readable (their retention is an operator's choice),
+    so neither a failed write nor a concurrent reader is left without one.
     """
-    previous = current_version(spark, folder)
     name = staged.rstrip("/").rsplit("/", 1)[-1]
-    pointer_tmp = _join(folder, f"_CURRENT.{uuid.uuid4().hex[:8]}")
-    write_text(spark, pointer_tmp, name)
-    pointer = _join(folder, "CURRENT")
-    fs, p = _fs(spark, pointer)
-    if fs.exists(p):
-        fs.delete(p, False)
-    rename(spark, pointer_tmp, pointer)
-    # Keep the version just replaced for readers still using it; drop older ones.
-    for old in _versions(spark, folder):
-        if old not in (name, previous):
-            delete(spark, _join(folder, old))
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    tmp = _join(folder, f"_pointer-{stamp}.tmp")
+    write_text(spark, tmp, name)
+    rename(spark, tmp, _join(folder, f"{POINTER}{stamp}"))
     return _join(folder, name)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("v-")]
+POINTER = "CURRENT-"
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
-    text = read_text(spark, _join(folder, "CURRENT"))
-    return text.strip() if text else None
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    pointers = sorted(
+        st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith(POINTER)
+    )
+    for name in reversed(pointers):
+        text = read_text(spark, _join(folder, name))
+        if text and text.strip():
+            return text.strip()
+    return None
 
 
 def current_path(spark: SparkSession, folder: str) -> str | None:

@@ -111,7 +111,7 @@ def read_new_plays(spark: SparkSession, path: str) -> DataFrame:
     return read_plays(spark, path, ",")
 
 
-def write_rating_splits(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_rating_splits(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """``user::item::rating::ts`` text, one dataset per split (``path/split=<name>``)."""
     cols = ["user_id", "item_id", "rating", "ts"]
     line = _joined(cols, "::").alias("value")

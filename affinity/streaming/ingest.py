@@ -23,14 +23,14 @@ from affinity.plans import common
 from affinity.plans.plays import EXTEND_SONG_IDS_SQL
 from affinity.plans.uploads import PARSED_LINES_SQL, UPLOAD_OWNERS_SQL
 from affinity.sources import tables
-from affinity.streaming.runner import job_folder, read_batches, run_available, stream_table
+from affinity.streaming.runner import job_folder, read_batches, run_available, stream_table, write_batch
 
 UPLOAD_SCHEMA = "upload_id bigint, line_no int, kind string, received timestamp, line string"
 
 
 def _staged_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """Rows staged by batches up to and including ``batch_id``."""
-    return read_batches(spark, path, schema).where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
+    return read_batches(spark, path, schema, upto=batch_id).drop("batch_id")
 
 
 # Uploads -----------------------------------------------------------------------
@@ -42,28 +42,23 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64(F.col("upload_id")), F.lit(UPLOAD_BUCKETS)).cast("int")
 
 
-def _stage_by_upload(batch: DataFrame, path: str) -> None:
+def _stage_by_upload(batch: DataFrame, path: str, batch_id: int) -> None:
     """Stage raw upload rows in hash buckets of upload_id; a batch re-reads only buckets it touches.
 
     Range partitioning on (bucket, upload_id, line_no) keeps files few and
     spreads even a very large upload over several tasks.
     """
     parts_n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (
-        batch.withColumn("bucket", _bucket())
-        .repartitionByRange(parts_n, "bucket", "upload_id", "line_no")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    staged = batch.withColumn("bucket", _bucket()).repartitionByRange(parts_n, "bucket", "upload_id", "line_no")
+    write_batch(staged, path, batch_id, partition_by="bucket")
 
 
 def _staged_uploads(spark: SparkSession, raw_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Staged rows (batches up to ``batch_id``) in the buckets of the uploads in ``batch``."""
     # At most UPLOAD_BUCKETS values.
     buckets = [r["b"] for r in batch.select(_bucket().alias("b")).distinct().collect()]
-    staged = spark.read.parquet(raw_path).where(
-        (F.col("batch_id") <= F.lit(batch_id)) & F.col("bucket").isin(buckets)
+    staged = read_batches(spark, raw_path, f"{UPLOAD_SCHEMA}, bucket int", upto=batch_id).where(
+        F.col("bucket").isin(buckets)
     )
     return staged.select("upload_id", "line_no", "kind", "received", "line")
 
@@ -119,10 +114,10 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _stage_by_upload(batch, f"{raw_path}/batch_id={batch_id}")
+            _stage_by_upload(batch, raw_path, batch_id)
             touched = batch.select("upload_id").distinct()
             staged = _staged_uploads(spark, raw_path, batch, batch_id).join(touched, "upload_id", "left_semi")
-            _upload_view(staged).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+            write_batch(_upload_view(staged), state_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -157,14 +152,12 @@ def stream_extend_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = tables.song_ids(spark, data_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, assigned_path, "song_key string, song_id bigint").where(
-            F.col("batch_id") < F.lit(batch_id)
-        )
+        earlier = read_batches(spark, assigned_path, "song_key string, song_id bigint", upto=batch_id - 1)
         known = saved.select("song_key", "song_id").unionByName(earlier.select("song_key", "song_id"))
         keys = batch.where(valid_play()).select("song_key")
         extended = ids.extend_id_map(known, keys, "song_key", "song_id")
         fresh = extended.where("is_new").select("song_key", "song_id")
-        fresh.write.mode("overwrite").parquet(f"{assigned_path}/batch_id={batch_id}")
+        write_batch(fresh, assigned_path, batch_id)
 
     run_available(stream_table(spark, data_dir, "plays"), folder, write)
     assigned = read_batches(spark, assigned_path, "song_key string, song_id bigint")
@@ -203,32 +196,24 @@ def stream_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
         # Range-partitioned and sorted on ts: each file covers a short span, so
         # reading one day prunes to its block folder and skips row groups.
         parts_n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        (
-            rows.repartitionByRange(parts_n, "ts")
-            .sortWithinPartitions("ts")
-            .write.mode("overwrite")
-            .partitionBy("block")
-            .parquet(f"{seen_path}/batch_id={batch_id}")
-        )
-        counts = (
-            spark.read.parquet(f"{seen_path}/batch_id={batch_id}").groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-        )
-        previous = read_batches(spark, hist_path, "day long, n long").where(F.col("batch_id") == F.lit(batch_id - 1))
+        write_batch(rows.repartitionByRange(parts_n, "ts").sortWithinPartitions("ts"), seen_path, batch_id, "block")
+        seen_schema = f"{schema}, day long, block long"
+        mine = read_batches(spark, seen_path, seen_schema, only=batch_id)
+        counts = mine.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+        previous = read_batches(spark, hist_path, "day long, n long", only=batch_id - 1)
         running = previous.drop("batch_id").unionByName(counts).groupBy("day").agg(F.sum("n").alias("n"))
-        running.write.mode("overwrite").parquet(f"{hist_path}/batch_id={batch_id}")
+        write_batch(running, hist_path, batch_id)
         # One row per day with data: bounded by the calendar, not by the feed.
-        days = sorted((r["day"], r["n"]) for r in spark.read.parquet(f"{hist_path}/batch_id={batch_id}").collect())
+        current = read_batches(spark, hist_path, "day long, n long", only=batch_id)
+        days = sorted((r["day"], r["n"]) for r in current.collect())
         total = sum(n for _, n in days)
         cut_days = _cut_days(days, [total * 6 // 10, total * 8 // 10])
-        mine = spark.read.parquet(seen_path).where(F.col("batch_id") == F.lit(batch_id))
         label = _label_by_day(cut_days)
         plain = mine.where(~F.col("day").isin([d for d, _ in cut_days if d is not None])).withColumn("split", label)
         parts = [plain]
         for day in sorted({d for d, _ in cut_days if d is not None}):
-            band = spark.read.parquet(seen_path).where(
-                (F.col("block") == F.lit(day * DAY // BLOCK))
-                & (F.col("day") == F.lit(day))
-                & (F.col("batch_id") <= F.lit(batch_id))
+            band = read_batches(spark, seen_path, seen_schema, upto=batch_id).where(
+                (F.col("block") == F.lit(day * DAY // BLOCK)) & (F.col("day") == F.lit(day))
             )
             numbered = global_index(band, list(RATING_ORDER), pos_col="_pos")
             split = _label_in_band(day, cut_days)
@@ -236,7 +221,7 @@ def stream_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled = parts[0]
         for p in parts[1:]:
             labelled = labelled.unionByName(p)
-        labelled.select(*RATING_COLUMNS, "split").write.mode("overwrite").parquet(f"{labels_path}/batch_id={batch_id}")
+        write_batch(labelled.select(*RATING_COLUMNS, "split"), labels_path, batch_id)
 
     run_available(stream_table(spark, data_dir, "ratings"), folder, write)
     labels = read_batches(spark, labels_path, f"{schema}, split string")
@@ -298,26 +283,24 @@ def stream_recommend_uploaders(spark: SparkSession, data_dir: str, n: int = 20)
     recs_schema = "upload_id bigint, user_id bigint, position int, item_id bigint, title string, score float"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
+        write_batch(batch, raw_path, batch_id)
         # Refitting needs every usable upload so far, so all staged rows are read here.
         staged = _staged_before(spark, raw_path, UPLOAD_SCHEMA, batch_id)
         owners = up.upload_owners(staged)
         ok = up.usable(owners, up.RATING)
-        served = read_batches(spark, recs_path, recs_schema).where(F.col("batch_id") < F.lit(batch_id))
+        served = read_batches(spark, recs_path, recs_schema, upto=batch_id - 1)
         new_ok = ok.join(served.select("upload_id").distinct(), "upload_id", "left_anti").select(
             "upload_id", F.col("owner").cast("bigint").alias("user_id")
         )
         if new_ok.limit(1).count() == 0:
-            spark.createDataFrame([], recs_schema).write.mode("overwrite").parquet(f"{recs_path}/batch_id={batch_id}")
+            write_batch(spark.createDataFrame([], recs_schema), recs_path, batch_id)
             return
         accepted = up.accepted_rating_lines(staged, owners)
         combined = up.append_to_training(train, accepted)
         model = fit_als(combined, FitParams(rank=30, reg_param=0.1))
         recs = recommend_unseen(model, new_ok.select("user_id"), combined, catalog.select("item_id"), n)
         out = attach_titles(recs, catalog).join(new_ok, "user_id")
-        out.select("upload_id", "user_id", "position", "item_id", "title", "score").write.mode("overwrite").parquet(
-            f"{recs_path}/batch_id={batch_id}"
-        )
+        write_batch(out.select("upload_id", "user_id", "position", "item_id", "title", "score"), recs_path, batch_id)
 
     run_available(stream_table(spark, data_dir, "uploads"), folder, write)
     return read_batches(spark, recs_path, recs_schema).drop("batch_id")

@@ -3,15 +3,18 @@
 * Sources read a feed folder as a file stream (one file per arriving chunk).
 * Keyed state lives in the RocksDB state store under the query's checkpoint,
   so it can exceed memory and survives restarts.
-* Sinks are ``foreachBatch`` writers that overwrite ``batch_id=<b>``: a batch
-  replayed after a failure rewrites the same folder, so nothing is counted
-  twice, and the checkpoint records which batches are done, so nothing is lost.
+* Sinks are ``foreachBatch`` writers into ``batch_id=<b>/attempt=<id>``: a
+  batch replayed after a failure writes a new attempt with the same rows and
+  readers use one finished attempt per batch, so nothing is counted twice or
+  removed; the checkpoint records which batches are done, so nothing is lost.
 * With ``update`` output each batch writes only the keys it changed; the
   current value of a key is its row in the latest batch that touched it.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -61,20 +64,65 @@ def run_available(
     query.awaitTermination()
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write a micro-batch's rows to a fresh ``path/batch_id=<b>/attempt=<id>`` folder.
+
+    Nothing is overwritten: a batch replayed after a failure writes another
+    attempt, and readers take the newest attempt that finished.
+    """
+    target = f"{path}/batch_id={batch_id}/attempt={time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A sink that overwrites ``path/batch_id=<b>`` with the batch's rows (idempotent on replay)."""
+    """A foreachBatch sink writing each batch with ``write_batch``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_batch(batch, path, batch_id)
 
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written by ``batch_writer`` (empty with ``schema`` when none yet)."""
-    if not storage.exists(spark, path):
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith(prefix)]
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest finished ``attempt=`` folder under ``folder``."""
+    done = [a for a in _children(spark, folder, "attempt=") if storage.exists(spark, f"{folder}/{a}/_SUCCESS")]
+    return f"{folder}/{max(done)}" if done else None
+
+
+def batch_paths(spark: SparkSession, path: str, upto: int | None = None, only: int | None = None) -> list[str]:
+    """The committed attempt of each batch under ``path`` (one folder per batch; bounded by batch count)."""
+    out = []
+    for name in _children(spark, path, "batch_id="):
+        b = int(name.split("=", 1)[1])
+        if (upto is not None and b > upto) or (only is not None and b != only):
+            continue
+        chosen = committed_attempt(spark, f"{path}/{name}")
+        if chosen:
+            out.append(chosen)
+    return out
+
+
+def read_batches(
+    spark: SparkSession, path: str, schema: str, upto: int | None = None, only: int | None = None
+) -> DataFrame:
+    """Rows of the committed batches under ``path`` with their ``batch_id`` (empty with ``schema`` if none)."""
+    paths = batch_paths(spark, path, upto, only)
+    if not paths:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return spark.read.parquet(path)
+    df = spark.read.option("basePath", path).parquet(*paths)
+    return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,48 +137,45 @@ SNAPSHOT_EVERY = 16
 def keyed_changelog_writer(spark: SparkSession, path: str, keys: list[str], schema: str, every: int = SNAPSHOT_EVERY):
     """Changelog sink for update-mode state, with a snapshot of the latest rows every ``every`` batches.
 
-    Batch b writes its changed keys to ``path/changes/batch_id=b``; when
-    b + 1 is a multiple of ``every`` it also writes ``path/snapshots/upto=b``,
-    the latest row per key so far. Both writes overwrite their own folder, so a
-    replayed batch is harmless.
+    Batch b writes its changed keys under ``path/changes``; when b + 1 is a
+    multiple of ``every`` it also writes ``path/snapshots/upto=b``, the latest
+    row per key so far. Both go to fresh attempt folders, so a replayed batch
+    is harmless.
     """
     changes = f"{path}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        write_batch(batch, changes, batch_id)
         if (batch_id + 1) % every == 0:
             current = read_keyed_state(spark, path, keys, schema, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{path}/snapshots/upto={batch_id}")
+            target = f"{path}/snapshots/upto={batch_id}/attempt={time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+            current.write.parquet(target)
 
     return write
 
 
-def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> int | None:
+def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> tuple[int, str] | None:
     folder = f"{path}/snapshots"
-    if not storage.exists(spark, folder):
-        return None
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    marks = []
-    for st in fs.listStatus(fs_path):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and storage.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            mark = int(name.split("=", 1)[1])
-            if upto is None or mark < upto:
-                marks.append(mark)
-    return max(marks) if marks else None
+    best = None
+    for name in _children(spark, folder, "upto="):
+        mark = int(name.split("=", 1)[1])
+        if upto is not None and mark >= upto:
+            continue
+        chosen = committed_attempt(spark, f"{folder}/{name}")
+        if chosen and (best is None or mark > best[0]):
+            best = (mark, chosen)
+    return best
 
 
 def read_keyed_state(
     spark: SparkSession, path: str, keys: list[str], schema: str, upto: int | None = None
 ) -> DataFrame:
     """Latest row per key: the newest complete snapshot plus the changes written after it."""
-    mark = _latest_snapshot(spark, path, upto)
-    changes = read_batches(spark, f"{path}/changes", schema)
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= F.lit(upto))
-    if mark is None:
+    snap = _latest_snapshot(spark, path, upto)
+    changes = read_batches(spark, f"{path}/changes", schema, upto=upto)
+    if snap is None:
         return latest_per_key(changes, keys)
-    snapshot = spark.read.parquet(f"{path}/snapshots/upto={mark}").withColumn("batch_id", F.lit(mark).cast("bigint"))
+    mark, snap_path = snap
+    snapshot = spark.read.parquet(snap_path).withColumn("batch_id", F.lit(mark).cast("bigint"))
     recent = changes.where(F.col("batch_id") > F.lit(mark))
     return latest_per_key(snapshot.unionByName(recent), keys)

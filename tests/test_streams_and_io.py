@@ -37,7 +37,7 @@ def test_changelog_latest_value_per_key(spark, tmp_path):
     w = batch_writer(path)
     w(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
     w(spark.createDataFrame([("a", 3)], "k string, v long"), 1)
-    w(spark.createDataFrame([("a", 3)], "k string, v long"), 1)  # a replayed batch overwrites itself
+    w(spark.createDataFrame([("a", 3)], "k string, v long"), 1)  # a replayed batch adds an attempt
     got = {r["k"]: r["v"] for r in latest_per_key(read_batches(spark, path, "k string, v long"), ["k"]).collect()}
     assert got == {"a": 3, "b": 1}
 
@@ -183,7 +183,7 @@ def test_keyed_state_with_snapshots_equals_plain_latest(spark, tmp_path):
     updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
     for b, rows in enumerate(updates):
         write(spark.createDataFrame(rows, schema), b)
-    assert os.path.isdir(f"{path}/snapshots/upto=2")
+    assert any(name.startswith("attempt=") for name in os.listdir(f"{path}/snapshots/upto=2"))
     got = {r["k"]: r["v"] for r in read_keyed_state(spark, path, ["k"], schema).collect()}
     assert got == {"a": 9, "b": 7, "c": 5}
     at2 = {r["k"]: r["v"] for r in read_keyed_state(spark, path, ["k"], schema, upto=2).collect()}
