@@ -8,7 +8,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import archives, decontamination, extraction, near_duplicates, packing, quality_model, quality_rules, sharding, url_filter
+from affinity.llm import (
+    archives,
+    decontamination,
+    extraction,
+    language_model,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    url_filter,
+)
 from affinity.llm.common import read
 from affinity.sources import storage
 
@@ -81,3 +92,9 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model.fit(docs.where(~held_out), read(spark, data_dir, "labels"))
     scored = quality_model.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a backoff model learned from six sevenths of them."""
+    key = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return language_model.score_texts(read(spark, data_dir, "documents"), held_out=key % 7 == 2)
