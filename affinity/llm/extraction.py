@@ -110,12 +110,16 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
+#: Scores of tags without labelled pages: those of running text cost nothing, links most.
+TAG_SCORES = dict.fromkeys("p br b i em strong span blockquote pre code h1 h2 h3 h4 h5 h6 article main".split(), 0.0) | {"a": -1.5}
+
+
 class Weights(NamedTuple):
     """Score of a word inside and outside marked content, and of each tag (0 or less)."""
 
     word: float = 1.0
     outside: float = -1.0
-    tags: dict[str, float] = {}
+    tags: dict[str, float] = TAG_SCORES
     other_tag: float = -0.5
 
 
@@ -125,11 +129,10 @@ def main_text(html: str | None, weights: Weights = Weights()) -> str:
     marked = any(b.content and b.text and not b.clutter for b in page)
     best, low, high, total, start = 0.0, 0, 0, 0.0, 0
     for i, b in enumerate(page):
-        total += sum(weights.tags.get(t, weights.other_tag) for t in b.tags)
-        if total < 0:
-            total, start = 0.0, i
-        if not b.clutter:
-            total += (weights.outside if marked and not b.content else weights.word) * len(b.text.split())
+        if b.clutter:
+            continue
+        word = weights.outside if marked and not b.content else weights.word
+        total += word * len(b.text.split()) + sum(weights.tags.get(t, weights.other_tag) for t in b.tags)
         if total > best:
             best, low, high = total, start, i + 1
         if total < 0:
@@ -150,8 +153,9 @@ def fit_weights(pages: DataFrame, max_pages: int = 2000) -> Weights:
         for batch in batches:
             for html in batch.column("html").to_pylist():
                 for b in blocks(html):
-                    found["", b.content] += len(b.text.split())
-                    found.update((t, b.content) for t in b.tags)
+                    if not b.clutter:
+                        found["", b.content] += len(b.text.split())
+                        found.update((t, b.content) for t in b.tags)
         if found:
             yield pa.RecordBatch.from_pylist([{"token": t, "inside": i, "n": n} for (t, i), n in found.items()])
 
@@ -163,7 +167,7 @@ def fit_weights(pages: DataFrame, max_pages: int = 2000) -> Weights:
     if not counts:
         return Weights()
     word = max(1.0, odds(""))
-    return Weights(word, -word, {t: min(0.0, max(-3.0, odds(t))) for t, _ in counts if t})
+    return Weights(word, -word, TAG_SCORES | {t: min(0.0, max(-3.0, odds(t))) for t, _ in counts if t})
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:

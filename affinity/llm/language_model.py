@@ -53,7 +53,7 @@ def _pairs(buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 32 << 20):
+            for part in slices(batch, "text", 16 << 20):
                 if len(part):
                     yield from _pairs_of(part, buckets)
 
