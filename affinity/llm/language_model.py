@@ -30,7 +30,7 @@ START, END = (np.uint64(mark) for mark in mix(np.array([1, 2], np.uint64)) >> np
 
 def to_bytes(values: np.ndarray) -> bytes:
     """The numbers' first bytes, then their second and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def from_bytes(data: bytes, kind: type) -> np.ndarray:

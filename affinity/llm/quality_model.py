@@ -40,7 +40,7 @@ def index_vectors(seed: int = 0) -> np.ndarray:
 
 
 def context_vectors(rows: np.ndarray, window: int = 2) -> np.ndarray:
-    """Each word's own random vector plus the mean of its neighbours', made rarer words' equal by idf-like damping."""
+    """Each word's own random vector plus the mean of its neighbours'."""
     index = index_vectors()
     total, counts = np.zeros_like(index), np.bincount(rows, minlength=len(index))
     for low in range(0, len(rows), CHUNK):
@@ -54,12 +54,14 @@ def context_vectors(rows: np.ndarray, window: int = 2) -> np.ndarray:
         order = np.argsort(part, kind="stable")
         words, starts = np.unique(part[order], return_index=True)
         total[words] += np.add.reduceat(near[order], starts, axis=0)
-    vectors = index + total / np.maximum(counts, 1)[:, None] / window
-    return (vectors / np.sqrt(1 + 1000 * counts / max(len(rows), 1))[:, None]).astype(np.float32)
+    return (index + total / np.maximum(counts, 1)[:, None] / window).astype(np.float32)
 
 
 def pool(rows: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The mean vector of each text's words; zeros for a text without words."""
+    """The mean vector of each text's words and its length; zeros for a text without words.
+
+    Vectors of different words cancel out, so the mean is long where a text repeats few words.
+    """
     out = np.zeros((len(bounds) - 1, vectors.shape[1]), np.float64)
     for low in range(0, len(rows), CHUNK):
         high = min(low + CHUNK, len(rows))
@@ -69,7 +71,8 @@ def pool(rows: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarra
         texts = texts[bounds[texts + 1] > bounds[texts]]
         starts = np.maximum(bounds[texts] - low, 0)
         out[texts] += np.add.reduceat(vectors[rows[low:high]], starts, axis=0)
-    return out / np.maximum(np.diff(bounds), 1)[:, None]
+    out /= np.maximum(np.diff(bounds), 1)[:, None]
+    return np.column_stack([out, np.linalg.norm(out, axis=1)])
 
 
 class QualityModel:
