@@ -7,6 +7,8 @@ cold-start handling, an explicit seed) and keep every result a DataFrame.
 
 from __future__ import annotations
 
+import math
+
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -45,10 +47,13 @@ def _as_int_ids(df: DataFrame, cols) -> DataFrame:
     return out
 
 
-def default_blocks(spark, concurrent_fits: int = 1) -> int:
-    """ALS user/item blocks: the cluster's task slots shared among concurrent fits, within [2, 400]."""
-    slots = spark.sparkContext.defaultParallelism
-    return max(2, min(400, slots // max(1, concurrent_fits)))
+def default_blocks(rows: int) -> int:
+    """ALS user/item blocks for so many training rows.
+
+    The number grows with the square root, as every user block meets every item
+    block, and beyond 4e10 rows in proportion, so that a block fits a task.
+    """
+    return max(2, math.ceil(rows**0.5 / 100), math.ceil(rows / 20_000_000))
 
 
 def fit_als(
@@ -61,7 +66,7 @@ def fit_als(
     """Fit ALS on (user, item, value) rows; every row is one observation."""
     spark = train.sparkSession
     storage.checkpoint_dir(spark)
-    blocks = params.num_blocks or default_blocks(spark)
+    blocks = params.num_blocks or default_blocks(train.count())
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,

@@ -203,7 +203,7 @@ def song_stats(valid_plays: DataFrame, song_ids: DataFrame) -> DataFrame:
     )
 
 
-SONG_KEY_PATTERN = "^SO[A-Z0-9]{16}$"
+SONG_KEY_PATTERN = r"^SO[A-Z0-9]{16}\z"
 
 
 def songs_missing_from_map(valid_plays: DataFrame, song_ids: DataFrame) -> DataFrame:

@@ -72,7 +72,3 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return storage.join(storage.dataset_store(spark, data_dir), *parts)
-
-
-def split_named(df: DataFrame, name: str) -> DataFrame:
-    return df.where(F.col("split") == F.lit(name))

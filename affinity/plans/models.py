@@ -176,7 +176,8 @@ def tune_ratings(
 
 def _save_tuning(spark: SparkSession, folder: str, result, grid: DataFrame, extra: dict | None = None) -> None:
     if result.best_model is None:
-        # Nothing was scored: keep whatever model was saved before.
+        # Nothing was scored: the grid is written, and whatever model was saved before stays.
+        sinks.write_csv(sinks.grid_csv_frame(grid), storage.join(folder, "unscored", storage.new_version_name(), "grid.csv"))
         return
 
     def write(path: str) -> None:
@@ -228,7 +229,7 @@ def holdout_ratings_error(model: ALSModel, test: DataFrame) -> DataFrame:
     return als.error_metrics(test, scored)
 
 
-def test_ratings_model(spark: SparkSession, data_dir: str, tune_if_missing: bool = True) -> DataFrame:
+def test_ratings_model(spark: SparkSession, data_dir: str, tune_if_missing: bool = False) -> DataFrame:
     """Test-split error of the saved ratings model: rows offered, rows scored, MSE and RMSE.
 
     Without a saved model the job fails, unless ``tune_if_missing`` lets it run
@@ -305,19 +306,10 @@ def encoded_play_splits(spark: SparkSession, data_dir: str, users: DataFrame, so
 def training_maps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Listener and song maps to train with.
 
-    The maps stored with the current plays model are reused and only extended
-    with keys first seen since, so an id once given never changes; without a
-    stored model they are built from the valid plays and the saved song map.
+    The stored maps are extended with keys first seen since and stored again,
+    so an id once given never changes.
     """
-    found = load_saved(spark, plays_model_folder(spark, data_dir))
-    if found is None:
-        users = play_jobs.listener_map(spark, data_dir)
-        songs = play_jobs.song_map(spark, data_dir)
-    else:
-        valid = common.valid_plays(spark, data_dir)
-        path = found[1]
-        users = ids.extend_id_map(spark.read.parquet(f"{path}/user_map"), valid, "user_key", "user_id")
-        songs = ids.extend_id_map(spark.read.parquet(f"{path}/song_map"), valid, "song_key", "song_id")
+    users, songs = play_jobs.build_listener_ids(spark, data_dir), play_jobs.extend_song_ids(spark, data_dir)
     return (
         users.select("user_key", F.col("user_id").cast("int").alias("user_id")),
         songs.select("song_key", F.col("song_id").cast("bigint").alias("song_id")),
@@ -378,7 +370,7 @@ def saved_plays_model(spark: SparkSession, data_dir: str, tune_if_missing: bool
     return model, spark.read.parquet(f"{path}/user_map"), spark.read.parquet(f"{path}/song_map")
 
 
-def test_plays_model(spark: SparkSession, data_dir: str, tune_if_missing: bool = True) -> DataFrame:
+def test_plays_model(spark: SparkSession, data_dir: str, tune_if_missing: bool = False) -> DataFrame:
     """Test-split error of the saved plays model against raw counts, with coverage.
 
     Test keys are encoded with the maps stored beside the model; rows whose

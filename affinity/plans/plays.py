@@ -57,17 +57,32 @@ def export_play_splits_text(spark: SparkSession, data_dir: str, out_folder: str
     return out.select(*PLAY_COLUMNS, "split")
 
 
+def _stored_map(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    path = storage.current_path(spark, common.store(spark, data_dir, "maps", name))
+    return spark.read.parquet(path) if path else None
+
+
 def listener_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ids.build_id_map(common.valid_plays(spark, data_dir), "user_key", "user_id")
+    """The stored listener ids with new listeners numbered after them; without a stored map all in key order."""
+    plays, stored = common.valid_plays(spark, data_dir), _stored_map(spark, data_dir, "listener_ids")
+    if stored is None:
+        return ids.build_id_map(plays, "user_key", "user_id")
+    extended = ids.extend_id_map(stored, plays, "user_key", "user_id")
+    return extended.select("user_key", F.col("user_id").cast(stored.schema["user_id"].dataType).alias("user_id"))
 
 
 def song_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ids.extend_id_map(tables.song_ids(spark, data_dir), common.valid_plays(spark, data_dir), "song_key", "song_id")
+    """The last stored song ids, else the table's, with new songs numbered after them; is_new: not in the table."""
+    given, stored = tables.song_ids(spark, data_dir), _stored_map(spark, data_dir, "song_ids")
+    extended = ids.extend_id_map(given if stored is None else stored, common.valid_plays(spark, data_dir), "song_key", "song_id")
+    known = given.select("song_key", F.lit(False).alias("_new"))
+    return extended.join(known, "song_key", "left").select("song_key", "song_id", F.coalesce("_new", F.lit(True)).alias("is_new"))
 
 
 def build_listener_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense listener ids 0..n-1 in ascending key byte order."""
-    return listener_map(spark, data_dir)
+    """Listener ids, dense from 0 in key byte order on the first run; stored, and kept by later runs."""
+    built, folder = listener_map(spark, data_dir), common.store(spark, data_dir, "maps", "listener_ids")
+    return spark.read.parquet(sinks.write_versioned(spark, folder, lambda path: built.write.parquet(path)))
 
 
 def extend_song_ids(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:

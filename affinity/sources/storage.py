@@ -185,7 +185,7 @@ def current_path(spark: SparkSession, folder: str) -> str | None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of the files under ``path``: changes when the input does."""
+    """Hash of the names, sizes and modification times of the files under ``path``: changes when the input does."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return ""
@@ -194,4 +194,4 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     while it.hasNext():
         st = it.next()
         entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return "\n".join(sorted(entries))
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()

@@ -59,7 +59,7 @@ def read_rating_triples(spark: SparkSession, path: str, sep: str = ",") -> DataF
 def read_plays(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """``user<TAB>song<TAB>count`` lines as listener key, song key and integer count."""
     lines = spark.read.text(path)
-    parts = _fields(F.col("value"), sep)
+    parts = F.split(F.col("value"), re.escape(sep), -1)  # blanks around a key belong to it
     line = F.col("value")
 
     def key(i: int, what: str) -> Column:

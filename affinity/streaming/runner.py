@@ -25,16 +25,16 @@ from affinity.sources import storage, tables
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of its files, with the declared schema.
 
-    The feed is ``name.parquet`` plus any later chunks ``name-<anything>.parquet``.
+    The feed is ``name.parquet`` plus any later chunks ``name-<anything>.parquet``,
+    each a file or a folder of part files.
     """
     return (
         spark.readStream.schema(tables.schema_ddl(name))
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")
     )
 
 
@@ -42,10 +42,6 @@ def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     return storage.join(storage.dataset_store(spark, data_dir), "streams", job)
 
 
-def use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def run_available(
     df: DataFrame,
     folder: str,
@@ -53,14 +49,19 @@ def run_available(
     output_mode: str = "append",
 ) -> None:
     """Process everything available now, then stop; progress is kept in ``folder/checkpoint``."""
-    use_rocksdb(df.sparkSession)
-    query = (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", storage.join(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    conf, setting = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    conf.set(setting, ROCKSDB)  # a query takes the session's settings when it starts
+    try:
+        query = (
+            df.writeStream.outputMode(output_mode)
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", storage.join(folder, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(setting, before)
     query.awaitTermination()
 
 
