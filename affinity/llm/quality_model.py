@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affinity.llm.common import broadcast_if_small, settle
 from affinity.llm.words import hash_words, slices
 
 ROW_BITS, DIMENSIONS, NONZERO, HIDDEN = 14, 64, 6, 32
@@ -134,10 +135,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_bytes: int = 32 << 20) -> Qualit
     Rows without an id or a label teach nothing.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    total = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Only ids and sizes are joined to find the sampling rate; texts meet the few sampled labels.
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size"))
+    total = sizes.join(known, "doc_id").agg(F.sum("size")).first()[0] or 0
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, max_bytes / max(total, 1)))
-    sample = labelled.where(chosen).select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
+    sampled = broadcast_if_small(settle(known.where(chosen)))
+    sample = docs.select("doc_id", "text").join(sampled, "doc_id").toArrow().sort_by("doc_id")
     return QualityModel(sample["text"].to_pylist(), sample["quality"].to_numpy().astype(np.int64))
 
 
