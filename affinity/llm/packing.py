@@ -28,7 +28,7 @@ from affinity.llm.words import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
 #: Tokens that wait in a task to be packed together.
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 1_000_000
 
 
 @lru_cache(maxsize=2)

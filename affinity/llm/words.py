@@ -106,7 +106,7 @@ def hash_runs(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` whose texts have about ``max_bytes`` together, so memory doesn't follow the batch size."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     group = np.cumsum(sizes) // max_bytes
