@@ -8,7 +8,6 @@ cold-start handling, an explicit seed) and keep every result a DataFrame.
 from __future__ import annotations
 
 import math
-
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
