@@ -2,7 +2,7 @@
 
 Upload lines are comma separated. Each field is trimmed of spaces, tabs,
 carriage returns and line feeds. Integers are an optional sign and digits;
-decimals may add a point and digits. Values that do not fit their type do not
+decimals may have a point before, among or after the digits and an exponent. Values that do not fit their type do not
 parse.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 BLANKS = "[ \\t\\r\\n]"
 INTEGER = "^[+-]?[0-9]+$"
-DECIMAL = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+DECIMAL = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_blanks(c: Column) -> Column:
@@ -36,7 +36,9 @@ def as_integer(text: Column, type_name: str) -> Column:
 
 
 def as_decimal(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    """The finite decimal value of ``text`` or null."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_rating_line(line: Column) -> Column:

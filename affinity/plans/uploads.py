@@ -101,7 +101,8 @@ SELECT *,
   CASE WHEN is_blank THEN 'blank' WHEN is_short THEN 'short'
        WHEN kind = 'rating' AND (NOT regexp_full_match(f1, '[+-]?[0-9]+') OR TRY_CAST(f1 AS BIGINT) IS NULL
             OR NOT regexp_full_match(f2, '[+-]?[0-9]+') OR TRY_CAST(f2 AS BIGINT) IS NULL
-            OR NOT regexp_full_match(f3, '[+-]?[0-9]+([.][0-9]+)?') OR TRY_CAST(f3 AS DOUBLE) IS NULL) THEN 'bad_field'
+            OR NOT regexp_full_match(f3, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            OR coalesce(isinf(TRY_CAST(f3 AS DOUBLE)), true)) THEN 'bad_field'
        WHEN kind = 'play' AND (f1 = '' OR f2 = '' OR NOT regexp_full_match(f3, '[+-]?[0-9]+')
             OR TRY_CAST(f3 AS INTEGER) IS NULL) THEN 'bad_field'
        WHEN kind NOT IN ('rating', 'play') THEN 'bad_field'

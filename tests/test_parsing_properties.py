@@ -1,5 +1,6 @@
 """The upload-line parser agrees with a plain-Python statement of the rules on generated lines."""
 
+import math
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -10,7 +11,7 @@ from affinity.functions.parsing import parse_play_line, parse_rating_line
 
 BLANK = " \t\r\n"
 INT_RE = re.compile(r"[+-]?[0-9]+")
-DEC_RE = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+DEC_RE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def _int(text, bits):
@@ -28,7 +29,7 @@ def expected_rating(line):
         return ("short", None, None, None)
     f = [p.strip(BLANK) for p in parts[:3]]
     u, i = _int(f[0], 64), _int(f[1], 64)
-    r = float(f[2]) if DEC_RE.fullmatch(f[2]) else None
+    r = float(f[2]) if DEC_RE.fullmatch(f[2]) and math.isfinite(float(f[2])) else None
     if u is None or i is None or r is None:
         return ("bad_field", u, i, r)
     return (None, u, i, r)
@@ -50,7 +51,7 @@ def expected_play(line):
 # Made-up field fragments: numbers, signs, blanks, words, huge values, points.
 FIELD = st.one_of(
     st.integers(-(2**70), 2**70).map(str),
-    st.sampled_from(["", " ", "\t", "+5", "-0", "3.5", "3.", ".5", "five", "n/a", "1e3", " 7 ", "4\r", "SOABC"]),
+    st.sampled_from(["", " ", "\t", "+5", "-0", "3.5", "3.", ".5", "five", "n/a", "1e3", "35e-1", "1e999", ".", "nan", " 7 ", "4\r", "SOABC"]),
     st.text(alphabet="0123456789+-. \tabc", max_size=6),
 )
 LINE = st.lists(FIELD, min_size=0, max_size=5).map(",".join)
