@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("ratings", "movies", "plays", "uploads", "song_ids")
+TABLES = ("ratings", "movies", "plays", "uploads", "song_ids", "rating_text", "catalog_text")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

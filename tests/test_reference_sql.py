@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from affinity.plans import plays, ratings, uploads
+from affinity.plans import imports, plays, ratings, uploads
 from affinity.streaming import aggregates, ingest
 from oracle import compare
 
-MODULES = [ratings, plays, uploads, aggregates, ingest]
+MODULES = [imports, ratings, plays, uploads, aggregates, ingest]
 
 
 def _cases():
