@@ -8,9 +8,7 @@ tasks the counters and the D's add up, so ``count + D`` is an upper estimate
 whose error is at most n / (k + 1). Only summaries (k rows per task) are
 shuffled.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) for
-keys with many rows; keys with few rows, or a small estimate, are counted
-exactly, where exact is cheap.
+Distinct counts use Spark's theta sketches, which are exact for small counts.
 """
 
 from __future__ import annotations
@@ -78,34 +76,16 @@ def heavy_hitters(df: DataFrame, key_col: str, min_share: float = 0.001, k: int
     )
 
 
-def distinct_with_exact_small(
-    df: DataFrame, key_col: str, value_col: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Per key: n_rows and an estimate of distinct ``value_col``, exact when the count is small.
+def distinct_estimates(df: DataFrame, key_col: str, value_col: str, log_entries: int = 14) -> DataFrame:
+    """Per key: n_rows and an estimate of its distinct non-null ``value_col`` values, in one pass.
 
-    A key with fewer than ``exact_below`` rows has fewer distinct values than
-    that, so it is counted exactly on its few rows; HyperLogLog++ sketches are
-    built only for the other keys (a sketch costs the same for a key of 3
-    rows as for one of 3 million), and those whose estimate still falls under
-    ``exact_below`` are recounted exactly. Large keys never take an exact
-    path, so a hot key is never gathered.
+    A theta sketch keeps up to 2 ** ``log_entries`` hashes: below that number the
+    count is exact, above it the standard error is under one percent. A
+    sketch grows with its key's values, so rare keys cost little.
     """
-    rows = df.groupBy(key_col).agg(F.count(F.lit(1)).alias("n_rows"))
-    small = rows.where(F.col("n_rows") < exact_below).select(key_col)
-    large = rows.where(F.col("n_rows") >= exact_below).select(key_col)
-    sketched = (
-        df.join(large, key_col, "left_semi")
-        .groupBy(key_col)
-        .agg(F.approx_count_distinct(value_col, rsd).alias("_hll"))
-    )
-    recount = sketched.where(F.col("_hll") < exact_below).select(key_col)
-    exact = (
-        df.join(small.unionByName(recount), key_col, "left_semi")
-        .groupBy(key_col)
-        .agg(F.count_distinct(value_col).alias("_exact"))
-    )
-    return (
-        rows.join(sketched, key_col, "left")
-        .join(exact, key_col, "left")
-        .select(key_col, "n_rows", F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias("estimate"))
+    # Sketches skip empty strings, which are values here; hashes are never empty.
+    value = F.when(F.col(value_col).isNotNull(), F.xxhash64(value_col))
+    return df.groupBy(key_col).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries)).cast("double").alias("estimate"),
     )

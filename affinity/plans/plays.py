@@ -140,7 +140,7 @@ def unheard_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    est = sketches.distinct_with_exact_small(common.valid_plays(spark, data_dir), "song_key", "user_key")
+    est = sketches.distinct_estimates(common.valid_plays(spark, data_dir), "song_key", "user_key")
     return est.select("song_key", "n_rows", F.col("estimate").alias("listeners_est"))
 
 
