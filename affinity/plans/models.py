@@ -204,8 +204,9 @@ def tune_debiased(
 ) -> DataFrame:
     """Grid-search signed ALS on debiased train ratings; score validation with biases added back."""
     _, train, validation, _ = _rating_split_parts(spark, data_dir)
-    debiased = bias.debiased_ratings(train).select("user_id", "item_id", F.col("debiased").alias("rating"))
-    val = bias.attach_biases(validation.select("user_id", "item_id", "rating"), train, "left")
+    biases = bias.estimate_biases(train)
+    debiased = bias.debiased_ratings(train, biases).select("user_id", "item_id", F.col("debiased").alias("rating"))
+    val = bias.attach_biases(validation.select("user_id", "item_id", "rating"), biases, "left")
     base = als.FitParams(rank=ranks[0], reg_param=reg_params[0], nonnegative=False, seed=seed)
     result = grid_search(
         debiased, val, base, ranks, reg_params, adjust=bias.restore_biases, parallelism=parallelism

@@ -159,12 +159,11 @@ def baseline_top20(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     """For every training user, the best n unseen catalog movies by mu + b_i + b_u, with titles."""
     train = common.train_ratings(spark, data_dir)
     cat = common.catalog(spark, data_dir)
-    mu = bias.global_mean(train).first()["global_mean"]
+    biases = bias.estimate_biases(train)
+    mu = biases.mean.first()["global_mean"]
     if mu is None:
         return spark.createDataFrame([], "user_id bigint, position int, item_id bigint, title string, score double")
-    ib = bias.item_biases(train).select("item_id", "item_bias")
-    ub = bias.user_biases(train).select("user_id", "user_bias")
-    top = bias_top_n(train, cat.select("item_id"), ib, ub, float(mu), n=n)
+    top = bias_top_n(train, cat.select("item_id"), biases.items, biases.users, float(mu), n=n)
     return top.join(cat.select("item_id", "title"), "item_id").select(
         "user_id", F.col("position").cast("int").alias("position"), "item_id", "title", "score"
     )
