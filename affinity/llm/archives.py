@@ -175,10 +175,11 @@ RECORD_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary
 RECORD_SCHEMA = pa.schema([(c.split()[0], RECORD_TYPES[c.split()[1]]) for c in RECORD.split(", ")])
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
     """The records that the rows of ``index`` point to: all of an archive, or those chosen by a filter or join.
 
-    Rows of one frame are read together, so a frame is decompressed once.
+    Rows of one frame are read together, so a frame is decompressed once. A task
+    reads about ``task_bytes`` of records, however few bytes their index rows have.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,4 +202,5 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
     order = ["bundle", "frame_at", "record_at"]
-    return index.repartitionByRange(*order[:2]).sortWithinPartitions(*order).mapInArrow(read, RECORD)
+    tasks = (index.agg(F.sum("record_bytes")).first()[0] or 0) // task_bytes + 1
+    return index.repartitionByRange(tasks, *order[:2]).sortWithinPartitions(*order).mapInArrow(read, RECORD)
