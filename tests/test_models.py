@@ -237,3 +237,11 @@ def test_model_error_by_activity_adds_up_to_the_holdout_error(spark):
     sse = sum(r["mse"] * r["n_scored"] for r in buckets if r["n_scored"])
     assert sse / overall["n_scored"] == pytest.approx(overall["mse"], rel=1e-9)
     assert all(r["n_scored"] == 0 for r in buckets if r["activity_bucket"] is None)
+
+
+def test_debiased_tuning_scores_every_cell_on_the_rating_scale(spark, sf001):
+    grid = model_jobs.tune_debiased(spark, sf001, ranks=(2, 5), reg_params=(0.1,)).collect()
+    assert [(r["rank"], r["reg_param"]) for r in grid] == [(2, 0.1), (5, 0.1)]
+    assert sum(r["is_best"] for r in grid) == 1
+    # Ratings run from 0.5 to 5: an error near a whole rating's size would mean that the biases weren't added back.
+    assert all(0 < r["n_scored"] <= r["n_input"] and r["rmse"] < 1.5 for r in grid)
