@@ -90,15 +90,12 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def shared_lines(measured: DataFrame, min_texts: int, min_share: float) -> DataFrame:
-    """(host, line) of lines in at least ``min_texts`` different texts and ``min_share`` of the host's texts."""
+def shared_lines(measured: DataFrame, min_texts: int) -> DataFrame:
+    """(host, line) of lines in at least ``min_texts`` different texts of the host, however many it has."""
     texts = measured.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
-    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
     own = F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"])))
     found = texts.select("host", own.alias("line")).groupBy("host", "line").agg(F.count("*").alias("found"))
-    common = found.where(F.col("found") >= min_texts).alias("f")
-    same_host = F.col("f.host").eqNullSafe(F.col("s.host"))
-    return common.join(sizes.alias("s"), same_host).where(F.col("found") >= min_share * F.col("texts")).select("f.host", "line")
+    return found.where(F.col("found") >= min_texts).select("host", "line")
 
 
 def apply_rules(
@@ -106,22 +103,20 @@ def apply_rules(
     min_words: int = 10,
     max_repeated: int = 20,
     min_texts: int = 20,
-    min_share: float = 0.05,
     max_lost: float = 0.5,
 ) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text, source).
 
     ``base_failed``: under ``min_words`` words, or over ``max_repeated`` percent
     of them in repeated five-word windows. ``lost_chars``: characters in lines that
-    the source's texts share (in ``min_texts`` different texts and ``min_share``
-    of them at least; copies of a text count once, so a text isn't lost for
-    being copied). ``kept``: not failed and at most ``max_lost`` of the characters lost.
+    ``min_texts`` different texts of the source share (copies of a text count
+    once, so a text isn't lost for being copied). ``kept``: not failed and at most ``max_lost`` of the characters lost.
 
     A null text counts as empty, a null source as a source of its own. Repeated
     rows and ids are judged row by row; other columns are ignored.
     """
     measured = settle(measure(docs))
-    boilerplate = shared_lines(measured, min_texts, min_share)
+    boilerplate = shared_lines(measured, min_texts)
     lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     hit = (F.col("l.line") == F.col("b.line")) & F.col("l.host").eqNullSafe(F.col("b.host"))
     lost = lines.alias("l").join(boilerplate.alias("b"), hit, "left_semi").groupBy("row").agg(F.sum("chars").alias("lost_chars"))

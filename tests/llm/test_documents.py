@@ -186,6 +186,13 @@ def test_documents_of_shared_lines_go_but_copies_stay(spark):
     assert {r["doc_id"] for r in kept.collect()} == {*range(100, 140), 200}
 
 
+def test_shared_lines_are_found_in_sources_of_any_size(spark):
+    banner = sentence(43, 30)
+    rows = [(i, f"{banner}\n{sentence(2000 + i, 10)}") for i in range(20)] + [(100 + i, sentence(3000 + i, 12)) for i in range(500)]
+    kept = quality_rules.keep_ruled(documents(spark, rows))
+    assert {r["doc_id"] for r in kept.collect()} == {*range(100, 600)}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = [*[r for r in ODD if r[0] != 6], *[(1000 + i, sentence(i % 50, 20 + i % 50)) for i in range(900)], *[(5000 + i, sentence(77, 30)) for i in range(600)]]
     got = sharding.shard_by_bytes(documents(spark, rows), shards=4).collect()
