@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.sources import storage, tables
@@ -21,6 +21,16 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_key() -> Column:
+    """A hash of the text; null counts as empty."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+
+
+def row_key() -> Column:
+    """A hash of id and text, which tells apart different texts with one id or none."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", text_key())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` narrow rows; else Spark shuffles both sides."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -41,10 +41,10 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word, symbol and repetition counts of every document and whether the quality rules keep it."""
+    """Word, symbol and repetition counts of every document, whether the quality rules keep it, and the text they leave."""
     rated = quality_rules.apply_rules(read(spark, data_dir, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return rated.select(*first, "lost_chars")
+    return rated.select(*first, "lost_chars", "text")
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reject documents by counts of their own words and by lines that many documents of a source share.
 
 Lines are hashed after normalising. A line found in many different texts of
-one source is boilerplate there; documents that lose most of their text with
-such lines are depleted and go.
+one source is boilerplate there and is removed; documents that lose most of
+their text with such lines are depleted and go.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.common import WHITE_SPACE, settle, without
+from affinity.llm.common import WHITE_SPACE, broadcast_if_small, row_key, settle
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -56,19 +56,26 @@ def repeated_words(windows: Column) -> Column:
     return F.when(unique, F.lit(0)).otherwise(_once(placed, lambda p: _once(places(p), covered)))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """One narrow row for each document: its counts, and hash and length of each of its lines.
+def line_hash(line: Column) -> Column:
+    """Lines are compared in lower case, without white space and with every digit as 0."""
+    return F.xxhash64(F.translate(F.lower(line), "123456789" + WHITE_SPACE, "0" * 9))
 
-    Lines are compared in lower case, without white space and with every digit as 0.
-    """
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """``text`` less the lines whose hashes are given, the others as they were."""
+    left = F.filter(F.split(text, "\n", -1), lambda s: ~F.array_contains(hashes, line_hash(s)))
+    return F.when(hashes.isNull(), text).otherwise(F.array_join(left, "\n"))
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """One narrow row for each document: its counts, and hash and length of each of its lines."""
     text = F.coalesce(F.col("text"), F.lit(""))
     length_without = lambda value, chars: F.length(F.translate(value, chars, ""))
     lines = F.filter(F.split(text, "\n", -1), lambda s: F.btrim(s, F.lit(WHITE_SPACE)) != "")
-    normal = lambda s: F.translate(F.lower(s), "123456789" + WHITE_SPACE, "0" * 9)
-    hashed = F.transform("lines", lambda s: F.struct(F.xxhash64(normal(s)).alias("line"), length_without(s, WHITE_SPACE).alias("chars")))
+    hashed = F.transform("lines", lambda s: F.struct(line_hash(s).alias("line"), length_without(s, WHITE_SPACE).alias("chars")))
     counted = docs.select(
         F.monotonically_increasing_id().alias("row"),
-        "doc_id",
+        _key().alias("key"),
         F.col("source").alias("host"),
         F.xxhash64(text).alias("text_hash"),
         length_without(text, WHITE_SPACE).cast("long").alias("word_chars"),
@@ -78,7 +85,7 @@ def measure(docs: DataFrame) -> DataFrame:
     )
     return counted.withColumn("windows", window_hashes(F.col("hashes"))).select(
         "row",
-        "doc_id",
+        "key",
         "host",
         "text_hash",
         F.size("hashes").cast("long").alias("n_words"),
@@ -98,44 +105,61 @@ def shared_lines(measured: DataFrame, min_texts: int) -> DataFrame:
     return found.where(F.col("found") >= min_texts).select("host", "line")
 
 
-def apply_rules(
+def _key() -> Column:
+    """Rows with the same key have the same id, source and text, and so the same verdict."""
+    return F.xxhash64(F.col("source").isNull(), "source", row_key())
+
+
+def judge(
     docs: DataFrame,
     min_words: int = 10,
     max_repeated: int = 20,
     min_texts: int = 20,
     max_lost: float = 0.5,
 ) -> DataFrame:
-    """Counts and verdict for every row of ``docs`` (doc_id, text, source).
-
-    ``base_failed``: under ``min_words`` words, or over ``max_repeated`` percent
-    of them in repeated five-word windows. ``lost_chars``: characters in lines that
-    ``min_texts`` different texts of the source share (copies of a text count
-    once, so a text isn't lost for being copied). ``kept``: not failed and at most ``max_lost`` of the characters lost.
-
-    A null text counts as empty, a null source as a source of its own. Repeated
-    rows and ids are judged row by row; other columns are ignored.
-    """
+    """Counts, verdict and ``shared`` (hashes of the lines to remove, or null) for each key of ``docs``."""
     measured = settle(measure(docs))
     boilerplate = shared_lines(measured, min_texts)
     lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     hit = (F.col("l.line") == F.col("b.line")) & F.col("l.host").eqNullSafe(F.col("b.host"))
-    lost = lines.alias("l").join(boilerplate.alias("b"), hit, "left_semi").groupBy("row").agg(F.sum("chars").alias("lost_chars"))
+    found = lines.alias("l").join(boilerplate.alias("b"), hit, "left_semi")
+    lost = found.groupBy("row").agg(F.sum("chars").alias("lost_chars"), F.collect_set("line").alias("shared"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (
+    judged = (
         measured.drop("lines")
         .join(lost, "row", "left")
         .withColumn("lost_chars", F.coalesce("lost_chars", F.lit(0)).cast("long"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= max_lost * F.col("word_chars")))
-        .drop("row")
     )
+    return judged.drop("row", "host").dropDuplicates(["key"])
+
+
+def apply_rules(docs: DataFrame, **limits: float) -> DataFrame:
+    """Counts, verdict and remaining text for every row of ``docs`` (doc_id, text, source).
+
+    ``base_failed``: under ``min_words`` words, or over ``max_repeated`` percent
+    of them in repeated five-word windows. ``lost_chars``: characters in lines that
+    ``min_texts`` different texts of the source share (copies of a text count
+    once, so a text isn't lost for being copied). ``kept``: not failed and at
+    most ``max_lost`` of the characters lost. ``text``: a kept document's text
+    without the shared lines; null for the others.
+
+    A null text counts as empty, a null source as a source of its own. Repeated
+    rows and ids are judged row by row; other columns are ignored.
+    """
+    rows = docs.select(_key().alias("key"), "doc_id", F.col("source").alias("host"), "text")
+    text = F.when(F.col("kept"), without_lines(F.col("text"), F.col("shared"))).alias("text")
+    judged = judge(docs, **limits)
+    counts = [c for c in judged.columns if c not in ("key", "shared")]
+    return rows.join(judged, "key").select("doc_id", "host", *counts, text)
 
 
 def keep_ruled(docs: DataFrame, **limits: float) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
-    judged = apply_rules(docs, **limits)
+    """The rows of ``docs`` that the rules keep, with all their columns, less the lines that their source's texts share."""
     name = "_judged"
-    key = lambda host, text: F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), host, text)
-    rejected = judged.where("NOT kept").select(key(F.col("host"), F.col("text_hash")).alias(name))
-    marked = docs.withColumn(name, key(F.col("source"), F.xxhash64(F.coalesce(F.col("text"), F.lit("")))))
-    return without(marked, rejected, name).drop(name)
+    changed = judge(docs, **limits).where("NOT kept OR shared IS NOT NULL")
+    changed = settle(changed.select(F.col("key").alias(name), F.struct("kept", "shared").alias(name + "_so")))
+    marked = docs.withColumn(name, _key()).join(broadcast_if_small(changed), name, "left")
+    kept = marked.where(F.coalesce(F.col(name + "_so.kept"), F.lit(True)))
+    return kept.withColumn("text", without_lines(F.col("text"), F.col(name + "_so.shared"))).select(docs.columns)

@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or consist of a source's boilerplate."""
+    """Remove each source's boilerplate lines, and documents that are too short, repeat themselves or lose most of their text so."""
     return quality_rules.keep_ruled(docs)
 
 

@@ -186,6 +186,16 @@ def test_documents_of_shared_lines_go_but_copies_stay(spark):
     assert {r["doc_id"] for r in kept.collect()} == {*range(100, 140), 200}
 
 
+def test_kept_documents_lose_their_shared_lines(spark):
+    banner = sentence(44, 8)
+    own = {i: (sentence(4000 + i, 15), sentence(5000 + i, 15)) for i in range(25)}
+    rows = [(i, f"{a}\n\n {banner.upper()} {i % 10}\n{b}\n") for i, (a, b) in own.items()]
+    want = {i: f"{a}\n\n{b}\n" for i, (a, b) in own.items()} | {100: sentence(45, 20) + "\n"}
+    docs = documents(spark, [*rows, (100, want[100]), (101, "short")])
+    assert {r["doc_id"]: r["text"] for r in quality_rules.keep_ruled(docs).collect()} == want
+    assert {r["doc_id"]: r["text"] for r in quality_rules.apply_rules(docs).collect()} == want | {101: None}
+
+
 def test_shared_lines_are_found_in_sources_of_any_size(spark):
     banner = sentence(43, 30)
     rows = [(i, f"{banner}\n{sentence(2000 + i, 10)}") for i in range(20)] + [(100 + i, sentence(3000 + i, 12)) for i in range(500)]
