@@ -1,15 +1,17 @@
 """Find benchmark passages inside a corpus.
 
-A SimHash fingerprint is taken of every window of a document that is as long
-as a benchmark item (sizes go up in steps of a fifth; an item is represented
-by its first and its last words of the size below its own). A multi-index over
-blocks of the fingerprints' bits finds every window within the Hamming radius
-of an item. Each such candidate is then verified: the passage of the item's
-length must share the given part of its weighted five-word shingles.
+An item is represented by windows shorter than itself, placed so that no edit
+that leaves a passage similar enough can touch them all. A SimHash fingerprint
+is taken of every window of a document in these sizes (they go up in steps of a
+fifth), and a multi-index over blocks of the fingerprints' bits finds every one
+within the Hamming radius of an item's. Each such candidate is then verified:
+the passage of the item's length must share the given part of its weighted
+five-word shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -53,6 +55,24 @@ def weighted_jaccard(a: dict[int, int], b: dict[int, int]) -> float:
     return shared / max(sum(a.values()) + sum(b.values()) - shared, 1)
 
 
+def window_places(n: int, min_similarity: float) -> tuple[int, range]:
+    """(size, starts) of windows in an item of ``n`` words; every similar passage has one of them unchanged.
+
+    Of the item's shingles a passage may lack ``spare``. A word cut off or changed
+    at an end costs one at least. A change further inside costs as many as a
+    shingle has words, and as many new ones come in, so it takes ``inner`` of the
+    spare ones. Between ``changes`` of them a run of ``intact`` words is left.
+    """
+    spare = (1 - min_similarity) * (n - SHINGLE + 1) + 1e-9
+    inner = SHINGLE * (1 + min_similarity)
+    changes, ends = int(spare / inner), int(spare)
+    if not changes and n - 2 * ends >= SHINGLE:
+        return n - 2 * ends, range(ends, ends + 1)
+    intact = min(math.ceil((n - spare + (inner - 1) * q) / (q + 1)) for q in range(changes + 1))
+    size = max(SHINGLE, intact * 3 // 5)
+    return size, range(0, n - size + 1, max(1, intact - size + 1))
+
+
 class BlockIndex:
     """The entries within RADIUS of a fingerprint, by tables over blocks of its bits."""
 
@@ -86,7 +106,7 @@ class BlockIndex:
 class Benchmark:
     """Items of a benchmark, indexed by window size. Items under five words are left out: they single out nothing."""
 
-    def __init__(self, ids: list[object], texts: list[str | None]) -> None:
+    def __init__(self, ids: list[object], texts: list[str | None], min_similarity: float) -> None:
         hashes, bounds = hash_words(pa.array(texts, pa.string()))
         items = [(i, hashes[a:b]) for i, a, b in zip(ids, bounds, bounds[1:]) if b - a >= SHINGLE]
         self.ids, self.lengths = [i for i, _ in items], [len(w) for _, w in items]
@@ -96,9 +116,10 @@ class Benchmark:
             ladder.append(ladder[-1] + max(1, ladder[-1] // 5))
         entries: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for k, (_, words) in enumerate(items):
-            size = max(s for s in ladder if s <= len(words))
+            most, starts = window_places(len(words), min_similarity)
+            size = max(s for s in ladder if s <= most)
             prints = next(fingerprints(words, [size]))[1]
-            entries[size] += [(k, start, int(prints[start])) for start in {0, len(words) - size}]
+            entries[size] += [(k, start, int(prints[start])) for start in starts]
         self.sizes = sorted(entries)
         self.entries = {s: np.array([e[:2] for e in own], np.int64) for s, own in entries.items()}
         self.index = {s: BlockIndex(np.array([e[2] for e in own], np.uint64)) for s, own in entries.items()}
@@ -142,7 +163,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     )
     spark, found = docs.sparkSession, docs.sparkSession.createDataFrame([], schema)
     for ids, texts in _passes(benchmark):
-        items = spark.sparkContext.broadcast(Benchmark(ids, texts))
+        items = spark.sparkContext.broadcast(Benchmark(ids, texts, min_similarity))
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

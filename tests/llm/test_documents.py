@@ -49,6 +49,30 @@ def test_passages_are_found_whole_and_with_a_changed_word(spark):
     assert got == [(7, 5, 1.0, 0, 60), (7, 5, 1.0, 0, 60), (20, 1, 1.0, 60, 59), (21, 1, round(50 / 60, 3), 0, 59)]
 
 
+def test_similar_passages_are_found_for_items_of_every_length(spark):
+    def changed(words, places):
+        return ["new" if i in places else w for i, w in enumerate(words)]
+
+    def similarity(a, b):
+        a, b = ({tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (a, b))
+        return len(a & b) / len(a | b)
+
+    items, rows, want = [], [], set()
+    for n in range(5, 150):
+        words = [f"{w}{i}" for i, w in enumerate(sentence(6000 + n, n).split())]
+        items.append((n, " ".join(words)))
+        edits = [changed(words, {*range(k), *range(n - m, n)}) for k in range(4) for m in range(4)]
+        edits += [changed(words, {n * i // (q + 1) for i in range(1, q + 1)}) for q in (1, 2, 3)]
+        edits += [words[n // 10 : n - n // 11], words[: n - n // 6], words[n // 6 :]]
+        for edit in edits:
+            whole = len(edit) == n
+            rows.append((len(rows), " ".join(["before", *edit, "after"] if whole else edit)))
+            if len(edit) > 4 and similarity(words, edit) >= 0.8:
+                want.add((rows[-1][0], n))
+    found = decontamination.find_passages(documents(spark, rows), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert want <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
 @pytest.mark.parametrize("block_texts", [1000, 5])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_texts):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
