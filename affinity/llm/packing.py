@@ -33,7 +33,7 @@ POOL_TOKENS = 1_000_000
 
 @lru_cache(maxsize=2)
 def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizer.json``; special tokens in a text are ordinary text.
+    """The byte-level BPE of a ``tokenizer.json`` with its added tokens, which a text may hold.
 
     Vocabularies write bytes without a visible character as the characters from 256 on.
     """
@@ -41,9 +41,9 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     hidden = [b for b in range(256) if b not in visible]
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     tokenizer = json.loads(tokenizer_json)
-    special = {t["content"] for t in tokenizer.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in tokenizer.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 Piece = tuple[int, int, int]  # document, start, length
@@ -127,7 +127,7 @@ def pack_documents(
             for part in slices(batch, "text"):
                 ids += part.column("doc_id").to_pylist()
                 for text in part.column("text").to_pylist():
-                    tokens.append(np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), np.uint32(END)).astype("<u4"))
+                    tokens.append(np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END)).astype("<u4"))
                     waiting += len(tokens[-1])
                 if waiting >= POOL_TOKENS:
                     rows, number = _rows(ids, tokens, windows, step_tokens, number)

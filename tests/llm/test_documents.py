@@ -137,7 +137,7 @@ def test_packing_places_every_token_once(spark, tokenizer):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(tokenizer)
-    rows = [(100 + i, sentence(i, 5 * i)) for i in range(60)] + [r for r in ODD if r[0] not in (None, 7)] + [(500, "é <|x|> don't\n\n  日本 1234")]
+    rows = [(100 + i, sentence(i, 5 * i)) for i in range(60)] + [r for r in ODD if r[0] not in (None, 7)] + [(500, "é <|x|> don't\n\n  日本 1234"), (501, "one <|endoftext|> two<|endoftext|>")]
     pieces = packing.pack_documents(documents(spark, rows, parts=1), tokenizer).collect()
     whole, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for p in pieces:
