@@ -18,8 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affinity.llm.common import text_key, without
 from affinity.llm.words import hash_runs, hash_words, slices
 
 SHINGLE = 5
@@ -174,6 +176,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     return found
 
 
+def drop_with_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text holds no item; ids don't matter."""
+    name = "_text"
+    found = find_passages(docs.select(text_key().alias("doc_id"), "text"), benchmark)
+    return without(docs.withColumn(name, text_key()), found.select(F.col("doc_id").alias(name)), name).drop(name)
+
+
 def _passes(benchmark: DataFrame) -> Iterator[tuple[list[object], list[str]]]:
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():

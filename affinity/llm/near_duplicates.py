@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.common import broadcast_if_small, settle, without
+from affinity.llm.common import broadcast_if_small, row_key, settle, text_key, without
 from affinity.llm.words import hash_runs, hash_words, mix, slices
 
 SHINGLE = 5
@@ -161,6 +161,18 @@ def find_links(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -
     return settle(pairs.groupBy("component", "first", "second").applyInArrow(_verify(threshold), "key bigint, root bigint, links bigint"))
 
 
+def _classes(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """doc_id, key (the text's hash), class and n_links of every row."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    keyed = docs.select("doc_id", text_key().alias("key"), text.alias("text"))
+    links = find_links(keyed.select("key", "text"), threshold, recall)
+    edges = links.where("key != root").select(F.col("key").alias("a"), F.col("root").alias("b"))
+    counts = links.groupBy("key").agg(F.sum("links").alias("n_links"))
+    linked = counts.join(components(edges), F.col("key") == F.col("node")).select("key", "component", "n_links")
+    rows = keyed.select("doc_id", "key").join(linked, "key", "left")
+    return settle(rows.select("doc_id", "key", F.coalesce("component", "key").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): doc_id, class_id and n_links.
 
@@ -172,27 +184,26 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
     share a class; a null id gets a class but names none. Other columns are
     ignored.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text"))
-    links = find_links(keyed.select("key", "text"), threshold, recall)
-    edges = links.where("key != root").select(F.col("key").alias("a"), F.col("root").alias("b"))
-    counts = links.groupBy("key").agg(F.sum("links").alias("n_links"))
-    linked = counts.join(components(edges), F.col("key") == F.col("node")).select("key", "component", "n_links")
-    rows = keyed.select("doc_id", "key").join(linked, "key", "left")
-    rows = settle(rows.select("doc_id", F.coalesce("component", "key").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    rows = _classes(docs, threshold, recall)
     names = rows.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return rows.join(names, "class").select("doc_id", "class_id", "n_links")
 
 
-def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, with all their columns, less near copies: of each class the smallest doc_id stays.
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less near copies: of each class one row stays.
 
-    Of rows that repeat both id and text one stays. Rows without an id can't be named and stay.
+    It is that of the smallest doc_id; a row without an id stays only if no row of
+    its class has one. Rows are told apart by id and text, so different texts may share an id.
     """
-    classes = settle(near_duplicate_classes(docs, threshold))
-    kept = without(docs, classes.where("doc_id != class_id"), "doc_id")
-    repeated = settle(classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    name = "_row"
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    rows = _classes(docs, threshold, recall).select("class", row.alias("row"))
+    best = rows.groupBy("class").agg(F.min("row").alias("best"))
+    key = lambda r: F.xxhash64(f"{r}.unnamed", f"{r}.doc_id", f"{r}.key").alias(name)
+    others = rows.join(best, "class").where(~F.col("row").eqNullSafe(F.col("best"))).select(key("row"))
+    kept = without(docs.withColumn(name, row_key()), others, name)
+    repeated = settle(rows.groupBy("row").count().where("count > 1").select(key("row")))
     if repeated.isEmpty():
-        return kept
-    several = kept.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return without(kept, repeated, "doc_id").unionByName(several)
+        return kept.drop(name)
+    several = kept.join(broadcast_if_small(repeated), name, "left_semi").dropDuplicates([name])
+    return without(kept, repeated, name).unionByName(several).drop(name)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.llm import decontamination, jobs, near_duplicates, packing, quality_model, quality_rules
-from affinity.llm.common import read, without
+from affinity.llm.common import read
 from affinity.sources import storage
 
 
@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without(docs, decontamination.find_passages(docs, read(spark, sf_dir, "benchmark")), "doc_id")
+    return decontamination.drop_with_passages(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,6 +99,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_texts):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 5, 6, 7, 10, 100]
 
 
+def test_near_copies_go_by_text_where_ids_repeat_or_lack(spark):
+    a, b = sentence(80, 100), sentence(81, 100)
+    rows = [(5, a), (9, a + " more"), (3, b), (5, b + " more"), (None, sentence(82)), (None, sentence(82)), (None, a)]
+    kept = near_duplicates.keep_one_of_each(documents(spark, rows))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, sentence(82)), (3, b), (5, a)]
+
+
+def test_documents_with_passages_go_by_text_where_ids_repeat_or_lack(spark):
+    item = sentence(83, 30)
+    rows = [(1, f"so {item}"), (1, "clean"), (None, item), (None, "clean too"), (2, None)]
+    kept = decontamination.drop_with_passages(documents(spark, rows), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert kept.columns == documents(spark).columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, "clean too"), (1, "clean"), (2, None)]
+
+
 def test_backoff_model_equals_a_plain_one_and_sums_to_one(spark):
     rows = [*ODD[:5], *[(k, " ".join("abcde"[(k * i * i) % 5] for i in range(k))) for k in range(20, 40)], (41, "a b zz a")]
     held_out = {i: i is not None and i % 7 == 2 for i, _ in rows} | {41: True}
