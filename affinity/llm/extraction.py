@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,12 +39,47 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 CONTENT = {"article", "main"}
 #: Elements that hold no content.
 CLUTTER = set("head nav footer aside form menu dialog button".split())
-#: Words in a class, id or role that say the same.
+#: Parts of a form that are no content, though the rest of it may be.
+CONTROLS = {"label", "legend"}
+#: A class, id or role of these words says the same.
 CLUTTER_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion "
     "disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies reply "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside them in a name and leave its meaning.
+PLAIN_NAMES = set(
+    "area bar block bottom box btn button buttons container global inner item items left links list main outer page post posts primary "
+    "right secondary section site slot small text title top unit wrapper".split()
+)
+#: Clutter that has articles of its own: comments, and hints at other pages.
+OTHER_ARTICLES = set("comment comments discussion disqus related replies reply".split())
+
+
+@lru_cache(maxsize=10_000)
+def named(name: str) -> str:
+    """What a whole class, id or role says: "clutter", "others" (clutter with articles of its own), "header" or nothing."""
+    words = {w for w in re.split(r"[^a-z]+", name.lower()) if w}
+    telling = words - PLAIN_NAMES
+    if telling == {"header"}:
+        return "header"
+    if not telling or not telling <= CLUTTER_NAMES:
+        return ""
+    return "others" if telling & OTHER_ARTICLES else "clutter"
+
+
+class Place(NamedTuple):
+    """Where in the page text stands.
+
+    ``doubt`` counts the forms around it and the articles that opened inside
+    clutter: such text is content if the page has little else.
+    """
+
+    clutter: bool = False
+    others: bool = False
+    content: bool = False
+    form: bool = False
+    doubt: int = 0
 
 
 class Block(NamedTuple):
@@ -57,23 +93,39 @@ class Block(NamedTuple):
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks in order; one may have tags only."""
-    out: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each is clutter
+    found = _placed_blocks(html)
+    words: Counter[int] = Counter()
+    marked = set()
+    for text, _, place in found:
+        if text and not place.clutter:
+            words[place.doubt] += len(text.split())
+            if place.content:
+                marked.add(place.doubt)
+    # The least doubt at which there is a marked content or half of the words.
+    trusted = total = 0
+    for trusted in sorted(words):
+        total += words[trusted]
+        if trusted in marked or 2 * total >= sum(words.values()):
+            break
+    return [Block(text, tags, place.clutter or place.doubt > trusted, place.content) for text, tags, place in found]
+
+
+def _placed_blocks(html: str) -> list[tuple[str, list[str], Place]]:
+    out: list[tuple[str, list[str], Place]] = []
+    stack: list[tuple[str, bool, Place]] = []  # open elements, whether each is clutter, and the place around it
     text: list[str] = []
     tags: list[str] = []
-    clutter = content = 0
+    place = Place()
 
     def end() -> None:
         nonlocal text, tags
         if text or tags:
-            out.append(Block(" ".join("".join(text).split()), tags, clutter > 0, content > 0))
+            out.append((" ".join("".join(text).split()), tags, place))
             text, tags = [], []
 
     def close(depth: int) -> None:
-        nonlocal clutter, content
-        for name, bad in stack[depth:]:
-            clutter -= bad
-            content -= name in CONTENT
+        nonlocal place
+        place = stack[depth][2]
         del stack[depth:]
 
     at = 0
@@ -92,19 +144,27 @@ def blocks(html: str) -> list[Block]:
             if depth is not None:
                 close(depth)
             continue
-        bad = name in CLUTTER or (not content and name == "header")
-        if m[4] and not bad and name not in CONTENT and name != "body" and name != "html":
-            words = {w for n in NAMES.finditer(m[4]) for w in re.split(r"[^a-z]+", (n[1] or n[2] or n[3] or "").lower())}
-            bad = not words.isdisjoint(CLUTTER_NAMES) or (not content and "header" in words)
+        bad = name in CLUTTER or (not place.content and name == "header") or (place.form and name in CONTROLS)
+        others = False
+        if m[4] and name not in CONTENT and name != "body" and name != "html":
+            says = {named(w) for n in NAMES.finditer(m[4]) for w in (n[1] or n[2] or n[3] or "").split()}
+            others = "others" in says
+            bad = bad or others or "clutter" in says or (not place.content and "header" in says)
         if name not in INLINE or bad:
             end()
             if stack and stack[-1][0] == "p":  # a new block ends an open paragraph
                 close(len(stack) - 1)
         tags.append(name)
         if name not in VOID and (bad or name not in INLINE and name not in ("p", "li")):
-            stack.append((name, bad))
-            clutter += bad
-            content += name in CONTENT
+            stack.append((name, bad, place))
+            if name in CONTENT and (name == "main" or not place.others):
+                place = place._replace(clutter=False, others=False, content=True, doubt=place.doubt + place.clutter)
+            elif name in CONTENT:
+                place = place._replace(content=True)
+            elif name == "form" and not others:
+                place = place._replace(form=True, doubt=place.doubt + 1)
+            elif bad:
+                place = place._replace(clutter=True, others=place.others or others)
     text.append(unescape(html[at:]))
     end()
     return out

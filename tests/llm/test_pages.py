@@ -50,6 +50,23 @@ def test_main_text_leaves_out_what_is_no_content():
     assert [extraction.main_text(t) for t in (None, "", "<p>", "<", "<!-- x")] == ["", "", "", "<", ""]
 
 
+def test_content_inside_of_clutter_is_kept():
+    body = "some words of text " * 20
+    article = f"<article><p>{body}</p></article>"
+    comments = f'<section id="comments"><article><p>{"I agree " * 90}</p></article></section>'
+    controls = '<label>Find</label><input><button>Go</button><nav>Home</nav>'
+    pages = [
+        f"<body><form id=aspnetForm>{controls}<div><p>{body}</p></div></form></body>",
+        f"<body><form>{controls}{article}{comments}</form></body>",
+        f'<body><div class="widget">{article}</div><p>One more link</p></body>',
+        f'<body><div class="page has-sidebar"><p>{body}</p></div><div class="sidebar-left">Ads</div></body>',
+        f'<body><div class="no-sidebar"><p>{body}</p></div>{comments}</body>',
+        f"<body><p>{body}</p><form><p>Write to us</p></form></body>",
+    ]
+    assert [extraction.main_text(p) for p in pages[:2] + pages[3:]] == [body.strip()] * 5
+    assert body.strip() in extraction.main_text(pages[2])
+
+
 def test_links_around_the_content_are_left_out_by_score():
     links = "".join(f"<div><a href=/{i}>go</a></div>" for i in range(9))
     page = f"<body>{links}<div><p>{'some words of text ' * 20}</p><p>and more</p></div>{links}</body>"
