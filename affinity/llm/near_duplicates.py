@@ -1,9 +1,8 @@
 """Join documents whose sets of five-word runs have a Jaccard similarity of 0.8 or more.
 
-Each text gets a MinHash signature, laid out as a forest: every tree is a trie
-of signature prefixes, and texts below one node are candidates. Matched
-prefixes start long and are shortened until a pair just at the threshold meets
-in some tree with the target probability. Candidates that hang together are
+Each text gets a MinHash signature, cut into bands; texts that agree in a whole
+band are candidates. Bands are as long as they can be while a pair just at the
+threshold agrees in one with the target probability. Candidates that hang together are
 brought to one place once and every pair of them is verified on the texts.
 Copies take part as one text, so a text copied a million times costs no more
 than another, and large groups are cut into blocks that are compared in pairs.
