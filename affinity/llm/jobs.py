@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime, timezone
 
@@ -19,8 +20,9 @@ from affinity.llm import (
     quality_rules,
     sharding,
     url_filter,
+    vector_codes,
 )
-from affinity.llm.common import read
+from affinity.llm.common import broadcast_if_small, read, settle
 from affinity.sources import storage
 
 #: Addresses to block or allow, as host/path.
@@ -98,3 +100,13 @@ def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a backoff model learned from six sevenths of them."""
     key = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     return language_model.score_texts(read(spark, data_dir, "documents"), held_out=key % 7 == 2)
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every usable vector, with its error, its label's total error and a digest of the codebooks."""
+    codes, codebooks = vector_codes.encode_vectors(read(spark, data_dir, "embeddings"))
+    codes = settle(codes)
+    errors = settle(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(broadcast_if_small(errors), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
