@@ -15,6 +15,7 @@ from affinity.llm import (
     extraction,
     language_model,
     near_duplicates,
+    neighbour_graph,
     packing,
     quality_model,
     quality_rules,
@@ -110,3 +111,8 @@ def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     joined = codes.join(broadcast_if_small(errors), F.col("label").eqNullSafe(F.col("of")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near copies of the same label and the component they tie it into."""
+    return neighbour_graph.near_copies(read(spark, data_dir, "embeddings"))
