@@ -7,16 +7,15 @@ partition's prefix offset. No stage holds more than one range partition, and
 the per-partition counts are the only thing that reaches a single task
 (one row per partition, a size we choose).
 
-``positional_cuts`` finds the rows at given positions of that order without
-sorting everything: an approximate quantile sketch of the leading key narrows
-each position to a thin band, exact counts confirm the band, and only the band
-is sorted. Labelling every row is then a comparison with the cut keys, a
-projection that needs no shuffle.
+``cuts_at`` finds the rows at given positions of that order without sorting:
+histograms narrow each position down to one key. Labelling every row is then a
+comparison with the cut keys, a projection that needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,95 +80,83 @@ def global_index(
     return out if TIE in df.columns else out.drop(TIE)
 
 
-def _sort_struct(cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
+#: Groups of a histogram, and rows whose keys are looked at one by one.
+GROUPS, FEW = 1 << 13, 10_000
 
 
-def positional_cuts(
-    df: DataFrame,
-    order_by: Sequence[str],
-    fractions: Sequence[float],
-    accuracy: int = 10000,
-) -> tuple[int, list[dict | None]]:
-    """Find the sort keys at positions floor(f * n) of the total order, for each fraction f.
-
-    ``df`` must carry the tiebreak column (``with_tiebreak``) and be
-    deterministic. Returns n and, per fraction, the key of the row at that
-    position (as a dict over ``order_by`` and the tiebreak), or None when the
-    position is n (no row there). Rows whose key is below a cut come before it.
-    Only bounded values reach the driver: n, a few quantiles and the cut keys.
+@dataclass(frozen=True)
+class Cut:
+    """A place in a total order: before it come all rows with a lower ``key`` and ``before`` of the ``equal`` rows with this one."""
+
+    key: tuple
+    before: int
+    equal: int
+
+
+def cuts_at(df: DataFrame, order_by: Sequence[str], targets: Callable[[int], list[int]]) -> list[Cut | None]:
+    """The places of the rows at the given positions of the ascending order; None past the end.
+
+    ``targets`` gets the number of rows and gives the positions, counted from 0.
+    Nothing is sorted: a histogram of the first column tells which range holds a
+    position, and is drawn anew over that range until few rows or one value are
+    left; then the next column decides. Each step reads but the rows in the range.
     """
-    lead = order_by[0]
-    qs = []
-    width = 3.0 / accuracy
-    for f in fractions:
-        qs.extend([max(0.0, f - width), min(1.0, f + width)])
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(lead), qs, accuracy).alias("q"),
-    ).first()
-    n = int(stats["n"])
-    if n == 0:
-        return 0, [None for _ in fractions]
-    quant = list(stats["q"])
-    targets = [int((n * _as_tenths(f)) // 10) if _as_tenths(f) is not None else int(n * f) for f in fractions]
-    bands = [(quant[2 * i], quant[2 * i + 1]) for i in range(len(fractions))]
-    # Exact counts below and up to each band; one pass for all bands.
-    aggs = []
-    for i, (lo, hi) in enumerate(bands):
-        aggs.append(F.sum(F.when(F.col(lead) < F.lit(lo), 1).otherwise(0)).alias(f"below_{i}"))
-        aggs.append(F.sum(F.when(F.col(lead) <= F.lit(hi), 1).otherwise(0)).alias(f"upto_{i}"))
-    counts = df.agg(*aggs).first()
-    # Rows of every band, tagged with the band, numbered in one sort: band b
-    # occupies positions [start_b, start_b + size_b) of that order.
-    wanted: list[tuple[int, int]] = []
-    tagged = None
-    start = 0
-    for i, t in enumerate(targets):
-        if t >= n:
-            continue
-        lo, hi = bands[i]
-        below, upto = int(counts[f"below_{i}"] or 0), int(counts[f"upto_{i}"] or 0)
-        if below <= t < upto:
-            band = df.where((F.col(lead) >= F.lit(lo)) & (F.col(lead) <= F.lit(hi)))
-            size, offset = upto - below, t - below
-        else:
-            # The sketch missed (tiny inputs): rank all rows for this cut.
-            band, size, offset = df, n, t
-        band = band.withColumn("_band", F.lit(i))
-        tagged = band if tagged is None else tagged.unionByName(band)
-        wanted.append((i, start + offset))
-        start += size
-    found: dict[int, dict] = {}
-    if tagged is not None:
-        positions = [p for _, p in wanted]
-        rows = (
-            global_index(tagged, ["_band", *order_by], pos_col="_cut_pos")
-            .where(F.col("_cut_pos").isin(positions))
-            .select("_band", *order_by, TIE)
-            .collect()
-        )
-        for r in rows:
-            d = r.asDict()
-            found[d.pop("_band")] = d
-    cuts: list[dict | None] = [found.get(i) for i in range(len(targets))]
-    return n, cuts
-
-
-def _as_tenths(f: float) -> int | None:
-    """Exact tenths for fractions like 0.6, so floor(6n/10) is computed in integers."""
-    tenths = round(f * 10)
-    return tenths if abs(f * 10 - tenths) < 1e-12 else None
-
-
-def before_cut(df: DataFrame, order_by: Sequence[str], cut: dict | None) -> Column:
-    """True for rows of ``df`` ordered before ``cut`` (every row when there is no cut)."""
-    if cut is None:
-        return F.lit(True)
-    cols = [*order_by, TIE]
-    types = dict(df.dtypes)
-    literal = F.struct(*[F.lit(cut[c]).cast(types[c]).alias(c) for c in cols])
-    return _sort_struct(cols) < literal
+    seen: dict = {}
+
+    def histogram(rows: DataFrame, known: tuple, column: str, low, high) -> list:
+        """(least, most, count) of up to GROUPS ranges of ``column``, in order."""
+        if (known, low, high) not in seen:
+            share = (F.col(column).cast("double") - low) / max(float(high) - float(low), 1e-300)
+            group = F.least(F.floor(share * GROUPS), F.lit(GROUPS - 1))
+            found = rows.groupBy(group.alias("_g")).agg(F.min(column), F.max(column), F.count("*")).collect()
+            seen[known, low, high] = sorted(tuple(r)[1:] for r in found)
+        return seen[known, low, high]
+
+    def cut(position: int, n: int, least, most) -> Cut:
+        known: dict = {}
+        left = list(order_by)
+        while True:
+            column, rows = left[0], df
+            for c, v in known.items():
+                rows = rows.where(F.col(c) == F.lit(v))
+            if least is None:
+                least, most = rows.agg(F.min(column), F.max(column)).first()
+            rows = rows.where(F.col(column).between(F.lit(least), F.lit(most)))
+            if n <= FEW:
+                for key in sorted(rows.groupBy(*order_by).count().collect(), key=tuple):
+                    if position < key["count"]:
+                        return Cut(tuple(key[c] for c in order_by), position, key["count"])
+                    position -= key["count"]
+            if least == most:
+                known[column] = least
+                left, least = left[1:], None
+                if not left:
+                    return Cut(tuple(known.values()), position, n)
+                continue
+            for low, high, count in histogram(rows, tuple(known.items()), column, least, most):
+                if position < count:
+                    least, most, n = low, high, count
+                    break
+                position -= count
+
+    n, least, most = df.agg(F.count("*"), F.min(order_by[0]), F.max(order_by[0])).first()
+    return [cut(t, n, least, most) if t < n else None for t in targets(n)]
+
+
+def comes_before(order_by: Sequence[str], key: tuple) -> Column:
+    """True for rows with a lower key: plain comparisons, which reach the scan."""
+    before = F.lit(False)
+    for c, v in reversed(list(zip(order_by, key))):
+        before = (F.col(c) < F.lit(v)) | ((F.col(c) == F.lit(v)) & before)
+    return before
+
+
+def comes_not_before(order_by: Sequence[str], key: tuple) -> Column:
+    """True for rows with this key or a higher one."""
+    after = F.lit(True)
+    for c, v in reversed(list(zip(order_by, key))):
+        after = (F.col(c) > F.lit(v)) | ((F.col(c) == F.lit(v)) & after)
+    return after
 
 
 def top_n_per_group(

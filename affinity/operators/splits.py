@@ -2,7 +2,7 @@
 
 * ``chronological_split``: one global time order over all valid ratings; the
   first floor(6n/10) positions train, the next up to floor(8n/10) validate and
-  the rest test. Exact, yet only a thin band around each cut is ever sorted.
+  the rest test. Exact, yet nothing is sorted.
 * ``approx_time_split``: the same idea with approximate cut timestamps, for
   when exact sizes do not matter; one sketch pass, then a projection.
 * ``random_split``: a seeded hash of the (user, item) keys, so copies of a pair
@@ -12,12 +12,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.validity import valid_play, valid_rating
-from affinity.operators.ordering import TIE, before_cut, global_index, positional_cuts, with_tiebreak
+from affinity.operators.ordering import comes_before, comes_not_before, cuts_at, global_index
 
 SPLITS = ("train", "validation", "test")
 RATING_ORDER = ("ts", "user_id", "item_id", "rating")
@@ -28,25 +30,32 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(valid_rating())
 
 
-def chronological_split(
-    ratings: DataFrame,
-    order_by: Sequence[str] = RATING_ORDER,
-    fractions: Sequence[float] = (0.6, 0.8),
-) -> DataFrame:
-    """Label every valid rating 'train', 'validation' or 'test' by its global time position.
+def chronological_split(ratings: DataFrame) -> DataFrame:
+    """user_id, item_id, rating, ts and split ('train', 'validation' or 'test') of every valid rating, by its place in time.
 
-    Invalid rows are left out (see ``quarantine_ratings``). Rows equal in every
-    sort key are interchangeable, so the result is the same under any input
-    partitioning or arrival order.
+    The first floor(6n/10) rows train and those up to floor(8n/10) validate.
+    Invalid rows are left out (see ``quarantine_ratings``). Rows that are equal
+    in all four columns are interchangeable, so the result is the same under any
+    input partitioning or arrival order; where a cut falls among such rows, as
+    many as belong on each side are written out anew.
     """
-    keyed = with_tiebreak(valid_ratings(ratings))
-    _, cuts = positional_cuts(keyed, list(order_by), list(fractions))
-    split = (
-        F.when(before_cut(keyed, order_by, cuts[0]), F.lit(SPLITS[0]))
-        .when(before_cut(keyed, order_by, cuts[1]), F.lit(SPLITS[1]))
-        .otherwise(F.lit(SPLITS[2]))
-    )
-    return keyed.withColumn("split", split).drop(TIE)
+    rows = valid_ratings(ratings).select(*RATING_COLUMNS)
+    cuts = cuts_at(rows, RATING_ORDER, lambda n: [n * 6 // 10, n * 8 // 10])
+    names = [F.lit(name) for name in SPLITS]
+    # One range of keys for each split, so that a reader of one split scans only its time.
+    first, second = (F.lit(True) if cut is None else comes_before(RATING_ORDER, cut.key) for cut in cuts)
+    later, last = (F.lit(False) if cut is None else comes_not_before(RATING_ORDER, cut.key) for cut in cuts)
+    ranges = [rows.where(part).withColumn("split", name) for part, name in zip((first, later & second, last), names)]
+    labelled = reduce(DataFrame.unionByName, ranges)
+    for key, equal in {cut.key: cut.equal for cut in cuts if cut is not None and cut.before}.items():
+        same = reduce(and_, (F.col(c) == F.lit(v) for c, v in zip(RATING_ORDER, key)))
+        # Of the equal rows, how many come before each cut.
+        first, second = (equal if cut is None or cut.key > key else cut.before if cut.key == key else 0 for cut in cuts)
+        split = F.when(F.col("id") < first, names[0]).when(F.col("id") < second, names[1]).otherwise(names[2])
+        values = (F.lit(v).cast(rows.schema[c].dataType).alias(c) for c, v in zip(RATING_ORDER, key))
+        copies = ratings.sparkSession.range(equal).select(*values, split.alias("split"))
+        labelled = labelled.where(~same).unionByName(copies)
+    return labelled
 
 
 def rating_positions(ratings: DataFrame, order_by: Sequence[str] = RATING_ORDER) -> DataFrame:

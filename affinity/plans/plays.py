@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import ids, sketches, stats
+from affinity.operators import uploads as up
 from affinity.operators.splits import rows_of
 from affinity.plans import common
 from affinity.sources import sinks, storage, tables, text
@@ -72,25 +73,70 @@ def listener_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last stored song ids, else the table's, with new songs numbered after them; is_new: not in the table."""
+    """The song_ids table, the ids that earlier runs stored, and new songs numbered after both; is_new: not in the table.
+
+    A row of the table whose key or id an earlier run paired otherwise is an error.
+    """
     given, stored = tables.song_ids(spark, data_dir), _stored_map(spark, data_dir, "song_ids")
-    extended = ids.extend_id_map(given if stored is None else stored, common.valid_plays(spark, data_dir), "song_key", "song_id")
+    base = given if stored is None else ids.merge_id_maps(given, stored, "song_key", "song_id")
+    extended = ids.extend_id_map(base, common.valid_plays(spark, data_dir), "song_key", "song_id")
     known = given.select("song_key", F.lit(False).alias("_new"))
     return extended.join(known, "song_key", "left").select("song_key", "song_id", F.coalesce("_new", F.lit(True)).alias("is_new"))
 
 
+def store_map(spark: SparkSession, data_dir: str, name: str, id_map: DataFrame) -> DataFrame:
+    """Write a key map for later runs and return it as written."""
+    folder = common.store(spark, data_dir, "maps", name)
+    return spark.read.parquet(sinks.write_versioned(spark, folder, lambda path: id_map.write.parquet(path)))
+
+
 def build_listener_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listener ids, dense from 0 in key byte order on the first run; stored, and kept by later runs."""
-    built, folder = listener_map(spark, data_dir), common.store(spark, data_dir, "maps", "listener_ids")
-    return spark.read.parquet(sinks.write_versioned(spark, folder, lambda path: built.write.parquet(path)))
+    """Listener ids, dense from 0 in key byte order on the first run; stored, and kept by later runs.
+
+    The stored map may also hold listeners of uploads; the result has those of the plays.
+    """
+    stored = store_map(spark, data_dir, "listener_ids", listener_map(spark, data_dir))
+    return stored.join(common.valid_plays(spark, data_dir).select("user_key").distinct(), "user_key", "left_semi")
+
+
+def extend_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved song map plus new keys of the valid plays, numbered after its largest id; written for later runs.
 
+    The stored map may also hold songs of uploads; the result has those of the table and the plays.
+    """
+    stored = store_map(spark, data_dir, "song_ids", song_map(spark, data_dir))
+    played = common.valid_plays(spark, data_dir).select("song_key").distinct().withColumn("_played", F.lit(True))
+    wanted = stored.join(played, "song_key", "left").where("_played or not is_new")
+    return wanted.select("song_key", "song_id", "is_new")
+
+
+def append_play_uploads_to_training(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Training plays (upload_id null) and the lines of all usable play uploads, with their ids; the table is written.
+
+    Keys that the stored maps lack get new ids, and the extended maps are stored
+    for later runs. Uploads that aren't usable go to quarantine with their lines.
+    """
+    raw = tables.uploads(spark, data_dir)
+    owners = up.upload_owners(raw)
+    accepted = up.accepted_play_lines(raw, owners).select(*PLAY_COLUMNS, "upload_id")
+    listeners = ids.extend_id_map(listener_map(spark, data_dir), accepted, "user_key", "user_id").select("user_key", "user_id")
+    songs = ids.extend_id_map(song_map(spark, data_dir), accepted, "song_key", "song_id")
+    listeners = store_map(spark, data_dir, "listener_ids", listeners.select("user_key", F.col("user_id").cast("int").alias("user_id")))
+    given = tables.song_ids(spark, data_dir).select("song_key", F.lit(False).alias("_new"))
+    songs = songs.drop("is_new").join(given, "song_key", "left").select("song_key", "song_id", F.coalesce("_new", F.lit(True)).alias("is_new"))
+    songs = store_map(spark, data_dir, "song_ids", songs)
+    train = rows_of(common.play_splits(spark, data_dir), "train").select(*PLAY_COLUMNS, F.lit(None).cast("bigint").alias("upload_id"))
+    both = train.unionByName(accepted)
+    keyed = both.join(listeners, "user_key").join(songs.select("song_key", F.col("song_id").cast("int").alias("song_id")), "song_key")
+    bad = owners.where((F.col("kind") == up.PLAY) & (F.col("status") != "ok"))
+
+    def write(path: str) -> None:
+        keyed.select("user_key", "user_id", "song_key", "song_id", "plays", "upload_id").write.parquet(f"{path}/training")
+        bad.write.parquet(f"{path}/quarantine/uploads")
+        raw.join(bad.select("upload_id"), "upload_id", "left_semi").write.parquet(f"{path}/quarantine/lines")
 
-def extend_song_ids(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
-    """The saved song map plus new keys of the valid plays, numbered after its largest id; written for later runs."""
-    extended = song_map(spark, data_dir)
-    folder = out_folder or common.store(spark, data_dir, "maps", "song_ids")
-    current = sinks.write_versioned(spark, folder, lambda path: extended.write.parquet(path))
-    return spark.read.parquet(current).select("song_key", "song_id", "is_new")
+    folder = out_folder or common.store(spark, data_dir, "training", "plays")
+    return spark.read.parquet(f"{sinks.write_versioned(spark, folder, write)}/training")
 
 
 def encode_plays(spark: SparkSession, data_dir: str) -> DataFrame:
