@@ -72,16 +72,19 @@ def listener_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return extended.select("user_key", F.col("user_id").cast(stored.schema["user_id"].dataType).alias("user_id"))
 
 
-def song_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The song_ids table, the ids that earlier runs stored, and new songs numbered after both; is_new: not in the table.
+def song_map(spark: SparkSession, data_dir: str, songs: DataFrame | None = None) -> DataFrame:
+    """The song_ids table, the ids that earlier runs stored, and new ones of ``songs`` numbered after both.
 
-    A row of the table whose key or id an earlier run paired otherwise is an error.
+    ``songs`` are by default those of the valid plays. is_new: not in the table;
+    is_fresh: numbered just now. A row of the table whose key or id an earlier run paired otherwise is an error.
     """
     given, stored = tables.song_ids(spark, data_dir), _stored_map(spark, data_dir, "song_ids")
     base = given if stored is None else ids.merge_id_maps(given, stored, "song_key", "song_id")
-    extended = ids.extend_id_map(base, common.valid_plays(spark, data_dir), "song_key", "song_id")
+    songs = common.valid_plays(spark, data_dir) if songs is None else songs
+    extended = ids.extend_id_map(base, songs, "song_key", "song_id").withColumnRenamed("is_new", "is_fresh")
     known = given.select("song_key", F.lit(False).alias("_new"))
-    return extended.join(known, "song_key", "left").select("song_key", "song_id", F.coalesce("_new", F.lit(True)).alias("is_new"))
+    new = F.coalesce("_new", F.lit(True)).alias("is_new")
+    return extended.join(known, "song_key", "left").select("song_key", "song_id", new, "is_fresh")
 
 
 def store_map(spark: SparkSession, data_dir: str, name: str, id_map: DataFrame) -> DataFrame:
@@ -99,15 +102,16 @@ def build_listener_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.join(common.valid_plays(spark, data_dir).select("user_key").distinct(), "user_key", "left_semi")
 
 
-def extend_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved song map plus new keys of the valid plays, numbered after its largest id; written for later runs.
-
-    The stored map may also hold songs of uploads; the result has those of the table and the plays.
-    """
-    stored = store_map(spark, data_dir, "song_ids", song_map(spark, data_dir))
+def _without_upload_songs(spark: SparkSession, data_dir: str, songs: DataFrame) -> DataFrame:
+    """Of a song map that may also hold songs of uploads, those of the song_ids table and the valid plays."""
     played = common.valid_plays(spark, data_dir).select("song_key").distinct().withColumn("_played", F.lit(True))
-    wanted = stored.join(played, "song_key", "left").where("_played or not is_new")
-    return wanted.select("song_key", "song_id", "is_new")
+    return songs.join(played, "song_key", "left").where("_played or not is_new").select("song_key", "song_id", "is_new")
+
+
+def extend_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved song map plus new keys of the valid plays, numbered after its largest id; written for later runs."""
+    stored = store_map(spark, data_dir, "song_ids", song_map(spark, data_dir).drop("is_fresh"))
+    return _without_upload_songs(spark, data_dir, stored)
 
 
 def append_play_uploads_to_training(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
@@ -119,12 +123,11 @@ def append_play_uploads_to_training(spark: SparkSession, data_dir: str, out_fold
     raw = tables.uploads(spark, data_dir)
     owners = up.upload_owners(raw)
     accepted = up.accepted_play_lines(raw, owners).select(*PLAY_COLUMNS, "upload_id")
-    listeners = ids.extend_id_map(listener_map(spark, data_dir), accepted, "user_key", "user_id").select("user_key", "user_id")
-    songs = ids.extend_id_map(song_map(spark, data_dir), accepted, "song_key", "song_id")
+    # Keys of the plays are numbered first, as if there were no uploads.
+    listeners = ids.extend_id_map(listener_map(spark, data_dir), accepted, "user_key", "user_id")
     listeners = store_map(spark, data_dir, "listener_ids", listeners.select("user_key", F.col("user_id").cast("int").alias("user_id")))
-    given = tables.song_ids(spark, data_dir).select("song_key", F.lit(False).alias("_new"))
-    songs = songs.drop("is_new").join(given, "song_key", "left").select("song_key", "song_id", F.coalesce("_new", F.lit(True)).alias("is_new"))
-    songs = store_map(spark, data_dir, "song_ids", songs)
+    store_map(spark, data_dir, "song_ids", song_map(spark, data_dir).drop("is_fresh"))
+    songs = store_map(spark, data_dir, "song_ids", song_map(spark, data_dir, accepted).drop("is_fresh"))
     train = rows_of(common.play_splits(spark, data_dir), "train").select(*PLAY_COLUMNS, F.lit(None).cast("bigint").alias("upload_id"))
     both = train.unionByName(accepted)
     keyed = both.join(listeners, "user_key").join(songs.select("song_key", F.col("song_id").cast("int").alias("song_id")), "song_key")
@@ -182,7 +185,7 @@ def repeated_play_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unheard_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows_of(common.play_splits(spark, data_dir), "train")
-    return stats.unheard_candidate_counts(train, song_map(spark, data_dir))
+    return stats.unheard_candidate_counts(train, _without_upload_songs(spark, data_dir, song_map(spark, data_dir)))
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,14 +162,21 @@ def publish_version(spark: SparkSession, folder: str, staged: str) -> str:
 POINTER = "CURRENT-"
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
+def _pointers(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
-        return None
-    pointers = sorted(
-        st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith(POINTER)
-    )
-    for name in reversed(pointers):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith(POINTER))
+
+
+def published_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all published versions, the oldest first."""
+    texts = (read_text(spark, _join(folder, name)) for name in _pointers(spark, folder))
+    return [text.strip() for text in texts if text and text.strip()]
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    for name in reversed(_pointers(spark, folder)):
         text = read_text(spark, _join(folder, name))
         if text and text.strip():
             return text.strip()

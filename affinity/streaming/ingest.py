@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.validity import valid_play, valid_rating
-from affinity.operators import ids
 from affinity.operators import uploads as up
 from affinity.operators.catalog import attach_titles, latest_catalog
 from affinity.operators.model import FitParams, fit_als
@@ -20,7 +19,7 @@ from affinity.operators.ordering import global_index
 from affinity.operators.recommend import recommend_unseen
 from affinity.operators.splits import RATING_COLUMNS, RATING_ORDER, SPLITS
 from affinity.plans import common
-from affinity.plans.plays import EXTEND_SONG_IDS_SQL
+from affinity.plans.plays import EXTEND_SONG_IDS_SQL, song_map, store_map
 from affinity.plans.uploads import PARSED_LINES_SQL, UPLOAD_OWNERS_SQL
 from affinity.sources import tables
 from affinity.streaming.runner import job_folder, read_batches, run_available, stream_table, write_batch
@@ -35,107 +34,48 @@ def _staged_before(spark: SparkSession, path: str, schema: str, batch_id: int) -
 
 # Uploads -----------------------------------------------------------------------
 
-UPLOAD_BUCKETS = 256
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.col("upload_id")), F.lit(UPLOAD_BUCKETS)).cast("int")
-
-
-def _stage_by_upload(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Stage raw upload rows in hash buckets of upload_id; a batch re-reads only buckets it touches.
-
-    Range partitioning on (bucket, upload_id, line_no) keeps files few and
-    spreads even a very large upload over several tasks.
-    """
-    parts_n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    staged = batch.withColumn("bucket", _bucket()).repartitionByRange(parts_n, "bucket", "upload_id", "line_no")
-    write_batch(staged, path, batch_id, partition_by="bucket")
-
-
-def _staged_uploads(spark: SparkSession, raw_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Staged rows (batches up to ``batch_id``) in the buckets of the uploads in ``batch``."""
-    # At most UPLOAD_BUCKETS values.
-    buckets = [r["b"] for r in batch.select(_bucket().alias("b")).distinct().collect()]
-    staged = read_batches(spark, raw_path, f"{UPLOAD_SCHEMA}, bucket int", upto=batch_id).where(
-        F.col("bucket").isin(buckets)
-    )
-    return staged.select("upload_id", "line_no", "kind", "received", "line")
-
-
-INGEST_SCHEMA = (
-    "upload_id bigint, line_no int, kind string, owner string, item string, value double, "
-    "received timestamp, status string, reason string"
+LINE_SCHEMA = (
+    "upload_id bigint, line_no int, kind string, received timestamp, line string, reason string, "
+    "owner string, item string, value double"
 )
-
-
-def _upload_view(raw: DataFrame) -> DataFrame:
-    """Per line of the given uploads: status of its upload, owner, and the parsed item and value."""
-    owners = up.upload_owners(raw).select("upload_id", "status", "owner")
-    lines = up.distinct_lines(raw)
-    r = up.parse_rating_uploads(raw).select(
-        "upload_id", "line_no", F.col("item_id").cast("string").alias("r_item"), F.col("rating").alias("r_value")
-    )
-    p = up.parse_play_uploads(raw).select(
-        "upload_id", "line_no", F.col("song_key").alias("p_item"), F.col("plays").cast("double").alias("p_value")
-    )
-    rejected = up.rejected_upload_lines(raw).select("upload_id", "line_no", "reason")
-    return (
-        lines.join(owners, "upload_id")
-        .join(r, ["upload_id", "line_no"], "left")
-        .join(p, ["upload_id", "line_no"], "left")
-        .join(rejected, ["upload_id", "line_no"], "left")
-        .select(
-            "upload_id",
-            "line_no",
-            "kind",
-            "owner",
-            F.coalesce("r_item", "p_item").alias("item"),
-            F.coalesce("r_value", "p_value").alias("value"),
-            "received",
-            "status",
-            "reason",
-        )
-    )
+FACTS_SCHEMA = "upload_id bigint, bad_lines bigint, least_owner string, greatest_owner string"
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted upload lines, each once, however the uploads' lines were spread over batches.
 
-    Per batch: stage the raw rows (bucketed by upload), then rewrite the
-    current state of every upload the batch touched (status over all its
-    staged lines, accepted lines or quarantined lines with reasons), reading
-    only the touched buckets. The feedback table is the latest state of each
-    upload, filtered to status 'ok'.
+    A batch parses its own lines, each once, and appends them. Beside them it
+    writes what they say of their uploads: the number of bad lines and the least
+    and the greatest user named. These facts add up over the batches to an
+    upload's status, so no batch reads what came before it.
     """
-    folder = job_folder(spark, data_dir, "ingest_uploads")
-    raw_path, state_path = f"{folder}/raw", f"{folder}/state"
+    folder = job_folder(spark, data_dir, "ingest_upload_lines")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _stage_by_upload(batch, raw_path, batch_id)
-            touched = batch.select("upload_id").distinct()
-            staged = _staged_uploads(spark, raw_path, batch, batch_id).join(touched, "upload_id", "left_semi")
-            write_batch(_upload_view(staged), state_path, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(up.read_upload_lines(batch), f"{folder}/lines", batch_id)
+        own = read_batches(spark, f"{folder}/lines", LINE_SCHEMA, only=batch_id)
+        facts = own.groupBy("upload_id").agg(
+            F.count("reason").alias("bad_lines"), F.min("owner").alias("least_owner"), F.max("owner").alias("greatest_owner")
+        )
+        write_batch(facts, f"{folder}/facts", batch_id)
 
     run_available(stream_table(spark, data_dir, "uploads"), folder, write)
-    state = read_batches(spark, state_path, INGEST_SCHEMA)
-    latest_batch = state.groupBy("upload_id").agg(F.max("batch_id").alias("batch_id"))
-    current = state.join(latest_batch, ["upload_id", "batch_id"], "left_semi")
-    return current.where(F.col("status") == F.lit("ok")).select(
-        "upload_id", "line_no", "kind", "owner", "item", "value", "received"
-    )
+    lines = _ingested(spark, folder).where("status = 'ok'")
+    return lines.select("upload_id", "line_no", "kind", "owner", "item", "value", "received")
+
+
+def _ingested(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line received so far, once, with the present status of its upload."""
+    facts = read_batches(spark, f"{folder}/facts", FACTS_SCHEMA).groupBy("upload_id")
+    totals = facts.agg(F.sum("bad_lines").alias("bad"), F.min("least_owner").alias("least"), F.max("greatest_owner").alias("greatest"))
+    status = F.when(F.col("bad") > 0, "bad_line").when(F.col("least") != F.col("greatest"), "several_users").otherwise("ok")
+    lines = read_batches(spark, f"{folder}/lines", LINE_SCHEMA).drop("batch_id").dropDuplicates(["upload_id", "line_no"])
+    return lines.join(totals.select("upload_id", status.alias("status")), "upload_id")
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current quarantine of the upload stream: lines of unusable uploads with status and reason."""
-    state = read_batches(spark, f"{job_folder(spark, data_dir, 'ingest_uploads')}/state", INGEST_SCHEMA)
-    latest_batch = state.groupBy("upload_id").agg(F.max("batch_id").alias("batch_id"))
-    current = state.join(latest_batch, ["upload_id", "batch_id"], "left_semi")
-    return current.where(F.col("status") != F.lit("ok")).drop("batch_id")
+    """Lines of uploads that can't be used, with the upload's status and the line's own fault, if any."""
+    return _ingested(spark, job_folder(spark, data_dir, "ingest_upload_lines")).where("status != 'ok'")
 
 
 # Song ids ----------------------------------------------------------------------
@@ -144,26 +84,25 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extend_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved song map plus an id for every new song key of the play stream.
 
-    A batch assigns ids after the largest id handed out so far, in key order,
-    and stores the assignment under its batch id before anything uses it.
+    Ids are kept in the map that the batch jobs store and use too, so a song has
+    one id wherever it turned up first. A batch assigns ids after the largest
+    one given out so far, in key order, and stores them before anything uses them;
+    a batch that runs again finds its keys there. The song keys that the stream
+    has brought are kept beside it.
     """
-    folder = job_folder(spark, data_dir, "extend_song_ids")
-    assigned_path = f"{folder}/assigned"
-    saved = tables.song_ids(spark, data_dir)
+    folder = job_folder(spark, data_dir, "extend_songs")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, assigned_path, "song_key string, song_id bigint", upto=batch_id - 1)
-        known = saved.select("song_key", "song_id").unionByName(earlier.select("song_key", "song_id"))
-        keys = batch.where(valid_play()).select("song_key")
-        extended = ids.extend_id_map(known, keys, "song_key", "song_id")
-        fresh = extended.where("is_new").select("song_key", "song_id")
-        write_batch(fresh, assigned_path, batch_id)
+        write_batch(batch.where(valid_play()).select("song_key").distinct(), f"{folder}/seen", batch_id)
+        keys = read_batches(spark, f"{folder}/seen", "song_key string", only=batch_id)
+        known = song_map(spark, data_dir, keys)
+        if not known.where("is_fresh").isEmpty():
+            store_map(spark, data_dir, "song_ids", known.drop("is_fresh"))
 
     run_available(stream_table(spark, data_dir, "plays"), folder, write)
-    assigned = read_batches(spark, assigned_path, "song_key string, song_id bigint")
-    return saved.select("song_key", "song_id", F.lit(False).alias("is_new")).unionByName(
-        assigned.select("song_key", "song_id", F.lit(True).alias("is_new"))
-    )
+    seen = read_batches(spark, f"{folder}/seen", "song_key string").select("song_key").distinct().withColumn("_seen", F.lit(True))
+    stored = song_map(spark, data_dir, seen.select("song_key"))
+    return stored.join(seen, "song_key", "left").where("_seen or not is_new").select("song_key", "song_id", "is_new")
 
 
 # Time split --------------------------------------------------------------------
