@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affinity.llm.common import text_key, without
+from affinity.llm.common import free_name, text_key, without
 from affinity.llm.words import hash_runs, hash_words, slices
 
 SHINGLE = 5
@@ -178,7 +178,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
 
 def drop_with_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text holds no item; ids don't matter."""
-    name = "_text"
+    name = free_name(docs, "_text")
     found = find_passages(docs.select(text_key().alias("doc_id"), "text"), benchmark)
     return without(docs.withColumn(name, text_key()), found.select(F.col("doc_id").alias(name)), name).drop(name)
 
@@ -186,7 +186,9 @@ def drop_with_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _passes(benchmark: DataFrame) -> Iterator[tuple[list[object], list[str]]]:
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
-        ids, texts, size = [*ids, row[0]], [*texts, row[1]], size + len(row[1])
+        ids.append(row[0])
+        texts.append(row[1])
+        size += len(row[1])
         if size >= BYTES_PER_PASS:
             yield ids, texts
             ids, texts, size = [], [], 0

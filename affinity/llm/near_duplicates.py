@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.common import broadcast_if_small, row_key, settle, text_key, without
+from affinity.llm.common import broadcast_if_small, free_name, row_key, settle, text_key, without
 from affinity.llm.words import hash_runs, hash_words, mix, slices
 
 SHINGLE = 5
@@ -194,7 +194,7 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     It is that of the smallest doc_id; a row without an id stays only if no row of
     its class has one. Rows are told apart by id and text, so different texts may share an id.
     """
-    name = "_row"
+    name = free_name(docs, "_row")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     rows = _classes(docs, threshold, recall).select("class", row.alias("row"))
     best = rows.groupBy("class").agg(F.min("row").alias("best"))
