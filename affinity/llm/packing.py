@@ -4,7 +4,7 @@ Every document, or what is left of it after full long windows, is routed to the
 smallest window size that holds it. A window starts with the longest piece of
 its tier; its gap is filled with the longest pieces that fit, from shorter
 tiers too, and closed by cutting one piece. Windows are so full to the last
-token, but for one at the end of each task. They are then dealt to step groups
+token, but for one at the end of each million tokens of a task. They are then dealt to step groups
 of equal token counts, long and short ones mixed.
 """
 
@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from affinity.llm.words import slices
 
@@ -46,6 +47,22 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(tokenizer_json: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_json)
+
+
+def token_ids(text: str, tokenizer_json: str) -> np.ndarray:
+    """The ids of ``text``; runs of blanks or line breaks may have any length.
+
+    The faster of two encoders gives up on very long runs; the other gives the same ids.
+    """
+    try:
+        return byte_level_encoding(tokenizer_json).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 Piece = tuple[int, int, int]  # document, start, length
 
 
@@ -120,14 +137,13 @@ def pack_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary.value)
         number = TaskContext.get().partitionId() << 32
         ids, tokens, waiting = [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 ids += part.column("doc_id").to_pylist()
                 for text in part.column("text").to_pylist():
-                    tokens.append(np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END)).astype("<u4"))
+                    tokens.append(np.append(token_ids(text or "", vocabulary.value), np.uint32(END)).astype("<u4"))
                     waiting += len(tokens[-1])
                 if waiting >= POOL_TOKENS:
                     rows, number = _rows(ids, tokens, windows, step_tokens, number)
