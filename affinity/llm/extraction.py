@@ -26,7 +26,8 @@ from affinity.llm.words import slices
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?![^\s/>])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*?/>"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|title|select)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"<]*\"|'[^'<]*')*+|[^>]*)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
@@ -37,6 +38,9 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = {"article", "main"}
+#: Elements that end an open one of these by starting, within the same list or table.
+ENDS = {"li": {"li"}, "option": {"option"}, "tr": {"tr", "td", "th"}} | dict.fromkeys(["td", "th"], {"td", "th"}) | dict.fromkeys(["dt", "dd"], {"dt", "dd"})
+LISTS = {"ul", "ol", "menu", "dl", "table"}
 #: Elements that hold no content.
 CLUTTER = set("head nav footer aside form menu dialog button".split())
 #: Parts of a form that are no content, though the rest of it may be.
@@ -144,6 +148,12 @@ def _placed_blocks(html: str) -> list[tuple[str, list[str], Place]]:
             if depth is not None:
                 close(depth)
             continue
+        if name in ENDS:
+            inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in LISTS), -1) + 1
+            depth = next((i for i in range(inner, len(stack)) if stack[i][0] in ENDS[name]), None)
+            if depth is not None:
+                end()
+                close(depth)
         bad = name in CLUTTER or (not place.content and name == "header") or (place.form and name in CONTROLS)
         others = False
         if m[4] and name not in CONTENT and name != "body" and name != "html":
