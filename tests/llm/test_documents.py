@@ -174,6 +174,21 @@ def test_packing_places_every_token_once(spark, tokenizer):
     assert padded <= 1
 
 
+def test_long_runs_of_white_space_are_encoded(tokenizer):
+    plain = packing.Tokenizer.from_str(tokenizer)
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"):
+        assert packing.token_ids(text, tokenizer).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rows = [(i, sentence(i), "en", f"a{i}", f"b{i}", f"c{i}") for i in range(5)] + [(9, sentence(50), "en", "a", "b", "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _row string, _text string, _judged string")
+    items = spark.createDataFrame([(1, sentence(50))], "item_id bigint, text string")
+    assert sorted(map(tuple, quality_rules.keep_ruled(docs).collect())) == rows
+    assert sorted(map(tuple, near_duplicates.keep_one_of_each(docs).collect())) == rows
+    assert sorted(map(tuple, decontamination.drop_with_passages(docs, items).collect())) == rows[:-1]
+
+
 def test_packing_balances_steps():
     steps = packing.balance([1024] * 10 + [256] * 8, step_tokens=4096)
     sums = collections.Counter()

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import tempfile
 
 import zstandard
@@ -67,6 +68,31 @@ def test_content_inside_of_clutter_is_kept():
     assert body.strip() in extraction.main_text(pages[2])
 
 
+def test_text_after_ordinary_tags_is_kept():
+    pages = {
+        '<p>one two three</p><svg width="3" /><p>four five</p>': "one two three four five",
+        "<p>one two three</p><svg><text>no</text></svg><select-x>four</select-x><p>five</p>": "one two three four five",
+        '<article><ul><li class="share">Share it<li>one two<li>three</ul><p>four</p></article>': "one two three four",
+        '<article><table><tr><td class="ad">Buy<td>one two<tr><td>three</table><p>four</p></article>': "one two three four",
+    }
+    assert {html: extraction.main_text(html) for html in pages} == pages
+
+
+def test_no_other_stretch_scores_higher():
+    rng = random.Random(6)
+    weights = extraction.Weights()
+    for _ in range(200):
+        parts = [" ".join(["word"] * rng.randint(0, 6)) + "<a>x</a>" * rng.randint(0, 5) + "<hr>" * rng.randint(0, 9) for _ in range(8)]
+        page = extraction.blocks("".join(f"<div>{p}</div>" for p in parts))
+        scores = [weights.word * len(b.text.split()) + sum(weights.tags.get(t, weights.other_tag) for t in b.tags) for b in page]
+        stretches = [(i, j) for i in range(len(page)) for j in range(i, len(page) + 1)]
+        text = lambda i, j: " ".join(b.text for b in page[i:j] if b.text)
+        best = max(sum(scores[i:j]) for i, j in stretches)
+        assert extraction.main_text("".join(f"<div>{p}</div>" for p in parts), weights) in {
+            text(i, j) for i, j in stretches if sum(scores[i:j]) > best - 1e-9
+        }
+
+
 def test_links_around_the_content_are_left_out_by_score():
     links = "".join(f"<div><a href=/{i}>go</a></div>" for i in range(9))
     page = f"<body>{links}<div><p>{'some words of text ' * 20}</p><p>and more</p></div>{links}</body>"
