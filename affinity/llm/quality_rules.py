@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.common import WHITE_SPACE, broadcast_if_small, row_key, settle
+from affinity.llm.common import WHITE_SPACE, broadcast_if_small, free_name, row_key, settle
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -68,13 +68,11 @@ def without_lines(text: Column, hashes: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """One narrow row for each document: its counts, and hash and length of each of its lines."""
+    """One narrow row for each document: its counts, and ``hashes`` and lengths (``chars``) of its lines."""
     text = F.coalesce(F.col("text"), F.lit(""))
     length_without = lambda value, chars: F.length(F.translate(value, chars, ""))
     lines = F.filter(F.split(text, "\n", -1), lambda s: F.btrim(s, F.lit(WHITE_SPACE)) != "")
-    hashed = F.transform("lines", lambda s: F.struct(line_hash(s).alias("line"), length_without(s, WHITE_SPACE).alias("chars")))
     counted = docs.select(
-        F.monotonically_increasing_id().alias("row"),
         _key().alias("key"),
         F.col("source").alias("host"),
         F.xxhash64(text).alias("text_hash"),
@@ -84,7 +82,6 @@ def measure(docs: DataFrame) -> DataFrame:
         lines.alias("lines"),
     )
     return counted.withColumn("windows", window_hashes(F.col("hashes"))).select(
-        "row",
         "key",
         "host",
         "text_hash",
@@ -93,15 +90,16 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
-        hashed.alias("lines"),
+        F.transform("lines", line_hash).alias("hashes"),
+        F.transform("lines", lambda s: length_without(s, WHITE_SPACE)).alias("chars"),
     )
 
 
 def shared_lines(measured: DataFrame, min_texts: int) -> DataFrame:
     """(host, line) of lines in at least ``min_texts`` different texts of the host, however many it has."""
-    texts = measured.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
-    own = F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    found = texts.select("host", own.alias("line")).groupBy("host", "line").agg(F.count("*").alias("found"))
+    own = measured.select("host", "text_hash", F.array_distinct("hashes").alias("hashes"))
+    texts = own.groupBy("host", "text_hash").agg(F.first("hashes").alias("hashes"))
+    found = texts.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").agg(F.count("*").alias("found"))
     return found.where(F.col("found") >= min_texts).select("host", "line")
 
 
@@ -118,21 +116,23 @@ def judge(
     max_lost: float = 0.5,
 ) -> DataFrame:
     """Counts, verdict and ``shared`` (hashes of the lines to remove, or null) for each key of ``docs``."""
-    measured = settle(measure(docs))
-    boilerplate = shared_lines(measured, min_texts)
-    lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
+    every = settle(measure(docs))
+    boilerplate = broadcast_if_small(settle(shared_lines(every, min_texts)))
+    measured = every.dropDuplicates(["key"])
+    lines = measured.select("key", "host", F.explode(F.arrays_zip("hashes", "chars")).alias("l"))
+    lines = lines.select("key", "host", F.col("l.hashes").alias("line"), "l.chars")
     hit = (F.col("l.line") == F.col("b.line")) & F.col("l.host").eqNullSafe(F.col("b.host"))
     found = lines.alias("l").join(boilerplate.alias("b"), hit, "left_semi")
-    lost = found.groupBy("row").agg(F.sum("chars").alias("lost_chars"), F.collect_set("line").alias("shared"))
+    lost = found.groupBy("key").agg(F.sum("chars").alias("lost_chars"), F.collect_set("line").alias("shared"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     judged = (
-        measured.drop("lines")
-        .join(lost, "row", "left")
+        measured.drop("hashes", "chars")
+        .join(lost, "key", "left")
         .withColumn("lost_chars", F.coalesce("lost_chars", F.lit(0)).cast("long"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= max_lost * F.col("word_chars")))
     )
-    return judged.drop("row", "host").dropDuplicates(["key"])
+    return judged.drop("host")
 
 
 def apply_rules(docs: DataFrame, **limits: float) -> DataFrame:
@@ -157,9 +157,9 @@ def apply_rules(docs: DataFrame, **limits: float) -> DataFrame:
 
 def keep_ruled(docs: DataFrame, **limits: float) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns, less the lines that their source's texts share."""
-    name = "_judged"
+    name, verdict = free_name(docs, "_judged"), free_name(docs, "_verdict")
     changed = judge(docs, **limits).where("NOT kept OR shared IS NOT NULL")
-    changed = settle(changed.select(F.col("key").alias(name), F.struct("kept", "shared").alias(name + "_so")))
+    changed = settle(changed.select(F.col("key").alias(name), F.struct("kept", "shared").alias(verdict)))
     marked = docs.withColumn(name, _key()).join(broadcast_if_small(changed), name, "left")
-    kept = marked.where(F.coalesce(F.col(name + "_so.kept"), F.lit(True)))
-    return kept.withColumn("text", without_lines(F.col("text"), F.col(name + "_so.shared"))).select(docs.columns)
+    kept = marked.where(F.coalesce(F.col(f"{verdict}.kept"), F.lit(True)))
+    return kept.withColumn("text", without_lines(F.col("text"), F.col(f"{verdict}.shared"))).select(docs.columns)
