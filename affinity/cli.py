@@ -16,11 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.plans import models, plays, ratings, recommend, uploads
+from affinity.plans import imports, models, plays, ratings, recommend, uploads
 from affinity.session import get_session
 from affinity.streaming import aggregates, ingest
 
-MODULES = (ratings, plays, uploads, models, recommend, aggregates, ingest)
+MODULES = (imports, ratings, plays, uploads, models, recommend, aggregates, ingest)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -13,8 +13,11 @@ has succeeded, so a failed run leaves the previous model in place.
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from datetime import datetime, timezone
+from functools import reduce
 
+import numpy as np
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -387,3 +390,117 @@ def test_plays_model(spark: SparkSession, data_dir: str, tune_if_missing: bool =
     known = encoded.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
     scored = als.score_pairs(model, known)
     return als.error_metrics(encoded, scored, label="plays")
+
+
+# Comparing models ----------------------------------------------------------------
+
+
+def release_ratings_model(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Refit the tuned model on train and validation together; release it only if it beats the tuned one on the test split.
+
+    Both are judged on the test rows that both can score. The better one is
+    saved in a folder of its own; the tuned model stays as it is. Fails without
+    a tuned model.
+    """
+    folder = ratings_model_folder(spark, data_dir)
+    tuned = saved_ratings_model(spark, data_dir)
+    rank, reg_param = best_params(spark, folder, RATINGS_DEFAULT)
+    splits, train, _, test = _rating_split_parts(spark, data_dir)
+    params = als.FitParams(rank=rank, reg_param=reg_param, seed=seed)
+    known = {"tuned": train, "refit": splits.where(F.col("split") != "test")}
+    fitted = {"tuned": tuned, "refit": als.fit_als(known["refit"], params)}
+    both = als.score_pairs(fitted["refit"], als.score_pairs(tuned, test.select("user_id", "item_id", "rating"), "tuned"), "refit")
+    errors = both.agg(*(F.avg((F.col("rating") - F.col(name)) ** 2).alias(name) for name in fitted)).first()
+    released = "refit" if errors["refit"] is not None and errors["refit"] < errors["tuned"] else "tuned"
+    rows = []
+    for name, model in fitted.items():
+        counts = (known[name].count(), test.count(), als.score_pairs(model, test.select("user_id", "item_id")).count())
+        mse = errors[name]
+        rows.append((name, *counts, mse, None if mse is None else mse**0.5, name == released))
+    save_model_version(spark, common.store(spark, data_dir, "models", "released-ratings"), fitted[released], params)
+    return spark.createDataFrame(rows, "model string, n_fit long, n_input long, n_scored long, mse double, rmse double, is_released boolean")
+
+
+PREDICTORS = ("mean", "bias", "plain", "debiased")
+
+
+def blend_predictors(spark: SparkSession, data_dir: str, rank: int = 30, reg_param: float = 0.1, seed: int = 0) -> DataFrame:
+    """Errors of the mean, the biases, plain factors, factors of debiased ratings, and their best weighted sum.
+
+    All are fitted on the train split. The weights of the sum have the least
+    squared error on validation; they follow from the predictors' products with
+    each other and with the ratings, which are added up in one pass.
+    """
+    _, train, validation, test = _rating_split_parts(spark, data_dir)
+    biases = bias.estimate_biases(train)
+    debiased = bias.debiased_ratings(train, biases).select("user_id", "item_id", F.col("debiased").alias("rating"))
+    params = als.FitParams(rank=rank, reg_param=reg_param, seed=seed)
+    plain, signed = als.fit_als(train, params), als.fit_als(debiased, replace(params, nonnegative=False))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        """The ratings and all predictions of the rows whose user and item are in train."""
+        known = bias.attach_biases(rows.select("user_id", "item_id", "rating"), biases).crossJoin(F.broadcast(biases.mean))
+        both = als.score_pairs(signed, als.score_pairs(plain, known, "plain"), "rest")
+        added = F.col("item_bias") + F.col("user_bias")
+        return both.select(
+            "rating", F.col("global_mean").alias("mean"), (F.col("global_mean") + added).alias("bias"),
+            F.col("plain").cast("double").alias("plain"), (added + F.col("rest")).alias("debiased"),
+        )
+
+    def products(rows: DataFrame) -> tuple[int, np.ndarray]:
+        """The number of rows, and the mean products of all predictions and the rating with each other."""
+        columns = (*PREDICTORS, "rating")
+        pairs = [F.avg(F.col(a) * F.col(b)) for a in columns for b in columns]
+        n, *values = scored(rows).agg(F.count("*"), *pairs).first()
+        return n, np.array([np.nan if v is None else v for v in values]).reshape(len(columns), -1)
+
+    (n_validation, on_validation), (n_test, on_test) = products(validation), products(test)
+    k = len(PREDICTORS)
+    weights = np.linalg.lstsq(on_validation[:k, :k], on_validation[:k, k], rcond=None)[0] if n_validation else np.full(k, np.nan)
+
+    def error(mean_products: np.ndarray, parts: np.ndarray) -> float | None:
+        off = np.append(parts, -1.0)
+        square = off @ mean_products @ off
+        return None if np.isnan(square) else max(float(square), 0.0) ** 0.5
+
+    number = lambda x: None if np.isnan(x) else float(x)
+    rows = [
+        (name, number(w), n_validation, n_test, error(on_validation, one), error(on_test, one))
+        for name, w, one in zip(PREDICTORS, weights, np.eye(k))
+    ]
+    rows.append(("blend", None, n_validation, n_test, error(on_validation, weights), error(on_test, weights)))
+    return spark.createDataFrame(
+        rows, "predictor string, weight double, n_validation long, n_test long, validation_rmse double, test_rmse double"
+    )
+
+
+def backtest_ratings_model(
+    spark: SparkSession, data_dir: str, years: tuple[int, ...] = tuple(range(2010, 2017)), rank: int = 30, reg_param: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """How a ratings model ages: fitted on all ratings before a year, its error in each quarter of that year.
+
+    ``mean_rmse`` is the error of the mean rating over the same rows. No model is saved.
+    """
+    rated = common.valid_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts")
+    start_of = lambda year, month: int(datetime(year, month, 1, tzinfo=timezone.utc).timestamp())
+    root = lambda predicted: F.sqrt(F.avg((F.col("rating") - predicted) ** 2))
+    found = []
+    for year in years:
+        quarters = [start_of(year, month) for month in (1, 4, 7, 10)]
+        past = rated.where(F.col("ts") < quarters[0])
+        rows = rated.where((F.col("ts") >= quarters[0]) & (F.col("ts") < start_of(year + 1, 1)))
+        quarter = sum((F.col("ts") >= q).cast("int") for q in quarters)
+        rows = rows.select("user_id", "item_id", "rating", quarter.alias("quarter"))
+        n_fit, mean = past.agg(F.count("*"), F.avg("rating")).first()
+        if n_fit:
+            scored = als.score_pairs(als.fit_als(past, als.FitParams(rank=rank, reg_param=reg_param, seed=seed)), rows)
+        else:
+            scored = rows.where("false").withColumn("prediction", F.lit(None).cast("float"))
+        errors = scored.groupBy("quarter").agg(
+            F.count("*").alias("n_scored"), root(F.col("prediction")).alias("rmse"), root(F.lit(mean)).alias("mean_rmse")
+        )
+        totals = rows.groupBy("quarter").agg(F.count("*").alias("n_input")).join(errors, "quarter", "left")
+        fit = F.lit(n_fit).cast("long").alias("n_fit")
+        n_scored = F.coalesce("n_scored", F.lit(0)).alias("n_scored")
+        found.append(totals.select(F.lit(year).alias("test_year"), "quarter", fit, "n_input", n_scored, "rmse", "mean_rmse"))
+    return reduce(DataFrame.unionByName, found)

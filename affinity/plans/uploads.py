@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.functions.validity import valid_rating
 from affinity.operators import uploads as up
 from affinity.operators.catalog import attach_titles
 from affinity.operators.splits import rows_of
 from affinity.plans import common
 from affinity.plans.plays import PLAY_SPLITS_SQL
 from affinity.plans.ratings import LATEST_CATALOG_SQL, TRAIN_SQL
-from affinity.sources import sinks, tables
+from affinity.sources import sinks, storage, tables
 
 
 def parse_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,31 @@ def append_uploads_to_training(spark: SparkSession, data_dir: str, out_folder: s
     return spark.read.parquet(f"{current}/training").select("user_id", "item_id", "rating", "ts", "upload_id")
 
 
+def current_ratings(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """One rating for each user and movie of the feed and all usable uploads: the latest, and of those of one second the highest.
+
+    Only valid ratings count; ``n_rows`` is how many there are, repeats
+    included. The table is written anew unless its inputs are those of the last run.
+    """
+    folder = out_folder or common.store(spark, data_dir, "current", "ratings")
+    stamp = "\n".join(storage.fingerprint(spark, tables.table_path(data_dir, name)) for name in ("ratings", "uploads"))
+    current = storage.current_path(spark, folder)
+    if current is None or storage.read_text(spark, f"{current}/_input_fingerprint") != stamp:
+        columns = ("user_id", "item_id", "rating", "ts")
+        uploaded = up.accepted_rating_lines(tables.uploads(spark, data_dir)).where(valid_rating()).select(*columns)
+        every = common.valid_ratings(spark, data_dir).select(*columns).unionByName(uploaded)
+        latest = F.max(F.struct("ts", "rating")).alias("latest")
+        found = every.groupBy("user_id", "item_id").agg(latest, F.count("*").alias("n_rows"))
+        found = found.select("user_id", "item_id", "latest.rating", "latest.ts", "n_rows")
+
+        def write(path: str) -> None:
+            found.write.parquet(f"{path}/ratings")
+            storage.write_text(spark, f"{path}/_input_fingerprint", stamp)
+
+        current = sinks.write_versioned(spark, folder, write)
+    return spark.read.parquet(f"{current}/ratings")
+
+
 def rating_upload_owners(owners: DataFrame) -> DataFrame:
     return up.usable(owners, up.RATING).select(F.col("owner").cast("bigint").alias("user_id")).distinct()
 
@@ -159,3 +185,12 @@ SELECT user_key, song_key, plays FROM ({PLAY_SPLITS_SQL})
 WHERE split = 'train' AND user_key IN (SELECT owner FROM ({UPLOAD_OWNERS_SQL})
                                       WHERE status = 'ok' AND kind = 'play')
 """
+
+CURRENT_RATINGS_SQL = f"""
+WITH u AS (SELECT user_id, item_id, rating, ts FROM ({PARSE_RATING_UPLOADS_SQL}) AS p
+           WHERE upload_id IN (SELECT upload_id FROM ({UPLOAD_OWNERS_SQL}) WHERE status = 'ok')),
+v AS (SELECT * FROM (SELECT user_id, item_id, rating, ts FROM ratings UNION ALL SELECT * FROM u)
+      WHERE rating >= 0.5 AND rating <= 5 AND ts IS NOT NULL)
+SELECT user_id, item_id, max_by(rating, (ts, rating)) AS rating, max(ts) AS ts, count(*) AS n_rows
+FROM v GROUP BY user_id, item_id
+"""

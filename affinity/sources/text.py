@@ -45,8 +45,8 @@ def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
 
 
 def read_rating_triples(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """The first three fields ``user, item, rating`` of comma or ``::`` lines."""
-    lines = spark.read.text(path)
+    """The first three fields ``user, item, rating`` of comma or ``::`` lines, each ended by a line feed."""
+    lines = spark.read.option("lineSep", "\n").text(path)
     parts = _fields(F.col("value"), sep)
     line = F.col("value")
     return lines.select(

@@ -3,11 +3,12 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from affinity.operators.model import default_blocks
 from affinity.plans import plays, recommend
-from affinity.streaming import aggregates
+from affinity.streaming import aggregates, ingest
 
 
 def test_streams_read_a_folder_like_a_file(spark, sf001, tmp_path):
@@ -43,5 +44,30 @@ def test_ids_stay_when_plays_grow(spark, sf001, tmp_path):
     assert recommend.recommend_songs_after_upload(spark, data_dir).count() == 20
 
 
+def test_songs_added_to_the_table_keep_their_ids_everywhere(spark, sf001, tmp_path):
+    data_dir = str(tmp_path / "data")
+    shutil.copytree(os.path.realpath(sf001), data_dir)
+    before = {r["song_key"]: r["song_id"] for r in plays.extend_song_ids(spark, data_dir).collect()}
+
+    def add(song, number):
+        """Replace the table of song ids by one with a further, made-up row."""
+        path = f"{data_dir}/song_ids.parquet"
+        table = spark.read.parquet(path)
+        table.unionByName(spark.createDataFrame([(song, number)], table.schema)).write.parquet(f"{path}-grown")
+        os.rename(path, f"{path}-without-{song}")
+        os.rename(f"{path}-grown", path)
+        spark.catalog.refreshByPath(data_dir)
+
+    add("SOADDED", 2_000_000_000)
+    want = before | {"SOADDED": 2_000_000_000}
+    streamed = {r["song_key"]: r["song_id"] for r in ingest.stream_extend_song_ids(spark, data_dir).collect()}
+    assert streamed == want
+    assert {r["song_key"]: r["song_id"] for r in plays.extend_song_ids(spark, data_dir).collect()} == want
+    assert plays.encode_plays(spark, data_dir).select("song_id").distinct().count() <= len(want)
+    add("SOCLASH", before[min(before)])
+    with pytest.raises(Exception, match="has two values of song_key"):
+        plays.extend_song_ids(spark, data_dir)
+
+
 def test_factor_blocks_follow_the_rows():
     assert [default_blocks(n) for n in (0, 10_000, 100_000_000, 10**12)] == [2, 2, 100, 50_000]

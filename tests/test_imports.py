@@ -1,8 +1,11 @@
 """Text archives are imported whole or not at all."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from affinity.plans.imports import MalformedLines, import_rating_text
+from affinity.sources.feedback_files import import_feedback_files, read_feedback_lines
+from affinity.sources.text import read_rating_triples
 
 
 def _archive(spark, folder, ratings, catalog):
@@ -32,3 +35,59 @@ def test_one_malformed_line_refuses_the_import(spark, tmp_path, ratings, catalog
     with pytest.raises(MalformedLines):
         import_rating_text(spark, data, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def _send(folder, upload_id, kind, received_us, content: bytes, name="file.csv"):
+    """A made-up feedback file."""
+    place = folder / f"upload_id={upload_id}" / f"kind={kind}" / f"received_us={received_us}"
+    place.mkdir(parents=True)
+    (place / name).write_bytes(content)
+
+
+def test_feedback_files_are_kept_line_by_line_and_once(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", str(tmp_path / "table")
+    long = "7,8," + "9" * 300_000
+    _send(inbox, 1, "rating", 1_483_228_800_123_456, f" 7,43,5.0 \r\n\n{long}\n\t\nno end".encode())
+    _send(inbox, 2, "play", -1, "é,SO,1\x0b\x85 x\n".encode())
+    _send(inbox, 3, "play", 5, b"")
+    rows = lambda df: sorted((r["upload_id"], r["line_no"], r["kind"], r["line"]) for r in df.collect())
+    first = [(1, n, "rating", line) for n, line in enumerate([" 7,43,5.0 \r", "", long, "\t", "no end"], 1)] + [(2, 1, "play", "é,SO,1\x0b\x85 x")]
+    got = import_feedback_files(spark, [str(inbox)], table)
+    assert rows(got) == first
+    assert {r["t"] for r in got.select(F.unix_micros("received").alias("t")).collect()} == {1_483_228_800_123_456, -1}
+    assert rows(import_feedback_files(spark, [str(inbox)], table)) == first
+    _send(inbox, 4, "rating", 6, b"1,2,3\n")
+    with pytest.raises(FileNotFoundError):
+        import_feedback_files(spark, [str(inbox), str(tmp_path / "none")], table)
+    assert rows(read_feedback_lines(spark, table)) == first
+    assert rows(import_feedback_files(spark, [str(inbox)], table)) == [*first, (4, 1, "rating", "1,2,3")]
+
+
+def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, tmp_path):
+    _send(tmp_path / "inbox", 1, "play", 0, "".join(f"{i} {'x' * (i % 50)}\n" for i in range(20_000)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        got = import_feedback_files(spark, [str(tmp_path / "inbox")], str(tmp_path / "table")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["line_no"], int(r["line"].split()[0])) for r in got) == [(i + 1, i) for i in range(20_000)]
+
+
+def test_files_in_other_places_are_refused(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "stray.csv").write_text("1,2,3\n")
+    with pytest.raises(ValueError, match="stray"):
+        import_feedback_files(spark, [str(tmp_path / "inbox")], str(tmp_path / "table"))
+
+
+def test_triples_end_with_a_line_feed_only(spark, tmp_path):
+    (tmp_path / "good").write_bytes(b"1,2,3.5\r\n 4 ,5,.5,more\n")
+    got = read_rating_triples(spark, str(tmp_path / "good"), ",").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 3.5), (4, 5, 0.5)]
+    for number, bad in enumerate(["1,2\n", "1,2,x\n", "1,2,3\n\n", "1::2::3\n"]):
+        (tmp_path / f"bad{number}").write_text(bad)
+        with pytest.raises(Exception, match="malformed"):
+            read_rating_triples(spark, str(tmp_path / f"bad{number}"), ",").collect()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_rating_triples(spark, str(tmp_path / "none"), ",").collect()
