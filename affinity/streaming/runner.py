@@ -25,15 +25,20 @@ from affinity.sources import storage, tables
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+#: Bytes of input that a task slot gets in one micro-batch.
+BYTES_PER_SLOT = 1 << 28
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of its files, with the declared schema.
 
     The feed is ``name.parquet`` plus any later chunks ``name-<anything>.parquet``,
-    each a file or a folder of part files.
+    each a file or a folder of part files. A batch is as large as the cluster
+    can work on at once.
     """
     return (
         spark.readStream.schema(tables.schema_ddl(name))
-        .option("maxBytesPerTrigger", bytes_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch or BYTES_PER_SLOT * max(4, spark.sparkContext.defaultParallelism))
         .parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")
     )
 
