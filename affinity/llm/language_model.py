@@ -23,6 +23,8 @@ from affinity.llm.words import hash_words, mix, slices
 
 #: Counts above this are trusted as they are.
 LARGEST_DISCOUNTED = 5
+#: Bytes of text whose word pairs a bucket gets, about.
+BUCKET_BYTES = 8 << 20
 #: Words are known by this many bits of their hash.
 WORD_BITS = 56
 START, END = (np.uint64(mark) for mark in mix(np.array([1, 2], np.uint64)) >> np.uint64(64 - WORD_BITS))
@@ -251,7 +253,9 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None) -
     columns are ignored.
     """
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not buckets:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     rows = docs.select(
         "doc_id",
         "text",
