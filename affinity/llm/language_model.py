@@ -23,8 +23,8 @@ from affinity.llm.words import hash_words, mix, slices
 
 #: Counts above this are trusted as they are.
 LARGEST_DISCOUNTED = 5
-#: Bytes of text whose word pairs a bucket gets, about.
-BUCKET_BYTES = 8 << 20
+#: Bytes of text whose word pairs a bucket gets at most, about: what a task can hold.
+BUCKET_BYTES = 32 << 20
 #: Words are known by this many bits of their hash.
 WORD_BITS = 56
 START, END = (np.uint64(mark) for mark in mix(np.array([1, 2], np.uint64)) >> np.uint64(64 - WORD_BITS))
