@@ -108,23 +108,34 @@ COUNTS = "word_bucket int, bucket int, words binary, counts binary, seen_times a
 
 
 class Pairs:
-    """All pairs of a bucket: context, word and document of each token, and counts in the training texts."""
+    """All pairs of a bucket.
+
+    ``context``, ``word`` and ``counts`` (in the training texts) are of each
+    different pair; ``pair`` and ``docs`` are of each token.
+    """
 
     def __init__(self, table: pa.Table) -> None:
         rows = table.to_pylist()
         column = lambda name, kind: [from_bytes(r[name], kind) for r in rows]
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
         self.rows = rows
-        self.contexts = join([np.repeat(c, n) for c, n in zip(column("contexts", np.uint64), column("repeats", np.uint32))], np.uint64)
-        self.words = join([w[at] for w, at in zip(column("words", np.uint64), column("word_at", np.uint32))], np.uint64)
+        contexts = join([np.repeat(c, n) for c, n in zip(column("contexts", np.uint64), column("repeats", np.uint32))], np.uint64)
+        words = join([w[at] for w, at in zip(column("words", np.uint64), column("word_at", np.uint32))], np.uint64)
         docs = column("doc_at", np.uint32)
         self.sizes = [len(d) for d in docs]
         self.docs = join(docs, np.uint32)
-        self.training = (self.docs & 1) == 0
+        keys = mix(contexts)
         with np.errstate(over="ignore"):
-            keys = mix(mix(self.contexts) + self.words)
-        _, self.first, self.pair = np.unique(keys, return_index=True, return_inverse=True)
-        self.counts = np.bincount(self.pair[self.training], minlength=len(self.first))
+            keys += words
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+        del keys
+        self.pair = np.empty(len(order), np.int32)
+        self.pair[order] = np.cumsum(new, dtype=np.int32) - 1
+        first = order[new]
+        self.context, self.word = contexts[first], words[first]
+        self.counts = np.bincount(self.pair[(self.docs & 1) == 0], minlength=len(first))
 
 
 def _wanted_words(buckets: int):
@@ -132,8 +143,8 @@ def _wanted_words(buckets: int):
 
     def run(table: pa.Table) -> pa.Table:
         pairs = Pairs(table)
-        words, at = np.unique(pairs.words, return_inverse=True)
-        counts = np.bincount(at[pairs.training], minlength=len(words))
+        words, at = np.unique(pairs.word, return_inverse=True)
+        counts = np.bincount(at, weights=pairs.counts, minlength=len(words)).astype(np.int64)
         seen = np.bincount(np.minimum(pairs.counts, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)[1:-1]
         cuts = np.searchsorted(words, edges(buckets))
         own = table["bucket"][0].as_py()
@@ -184,10 +195,10 @@ PARTS = "part string, known array<bigint>, base array<double>, score array<doubl
 
 
 def log_probabilities(pairs: Pairs, word_counts: np.ndarray, tokens: int, types: int, seen: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """(log10 of each token's own probability, log10 of its probability after its context)."""
+    """For each pair: log10 of the word's own probability, and of that after the context."""
     alone = (word_counts + 1) / (tokens + types + 1)
-    first, counts = pairs.first, pairs.counts
-    _, context = np.unique(pairs.contexts[first], return_inverse=True)
+    counts = pairs.counts
+    _, context = np.unique(pairs.context, return_inverse=True)
     total = np.bincount(context, weights=counts)
     was_seen = counts > 0
     factors = np.append(discounts(seen), 1.0)[np.minimum(counts, LARGEST_DISCOUNTED + 1)]
@@ -198,10 +209,10 @@ def log_probabilities(pairs: Pairs, word_counts: np.ndarray, tokens: int, types:
     full = (total > 0) & (spent > 1 - 1e-9)
     after = np.where(full[context], after * (total / (total + 1))[context], after)
     spent = np.where(full, total / (total + 1), spent)
-    others = 1 - np.bincount(context[was_seen], weights=alone[first][was_seen], minlength=len(total))
+    others = 1 - np.bincount(context[was_seen], weights=alone[was_seen], minlength=len(total))
     backoff = np.where(total > 0, (1 - spent) / others, 1.0)
-    chance = np.where(was_seen, after, backoff[context] * alone[first])
-    return np.log10(alone), np.log10(chance)[pairs.pair]
+    chance = np.where(was_seen, after, backoff[context] * alone)
+    return np.log10(alone), np.log10(chance)
 
 
 def _score(table: pa.Table, counts: pa.Table) -> pa.Table:
@@ -212,13 +223,13 @@ def _score(table: pa.Table, counts: pa.Table) -> pa.Table:
     words = np.concatenate([from_bytes(r["words"], np.uint64) for r in rows] or [np.zeros(0, np.uint64)])
     totals = np.concatenate([from_bytes(r["counts"], np.int64) for r in rows] or [np.zeros(0, np.int64)])
     order = np.argsort(words)
-    found = totals[order][np.searchsorted(words[order], pairs.words)]
+    found = totals[order][np.searchsorted(words[order], pairs.word)]
     tokens, types, *seen = rows[0]["corpus"] if rows else [0] * (LARGEST_DISCOUNTED + 3)
     alone, after = log_probabilities(pairs, found, tokens, types, seen)
     out, low = [], 0
     for row, size in zip(pairs.rows, pairs.sizes):
-        own = slice(low, low + size)
-        docs = pairs.docs[own] >> 1
+        own = pairs.pair[low : low + size]
+        docs = pairs.docs[low : low + size] >> 1
         sums = {"known": np.bincount(docs[found[own] > 0]), "base": np.bincount(docs, alone[own]), "score": np.bincount(docs, after[own])}
         more = {k: row[k] for k in ("part", "doc_ids", "held_out", "n_tokens")}
         out.append(more | {k: v for k, v in sums.items()} | {"train_tokens": tokens})
