@@ -114,38 +114,62 @@ def test_documents_with_passages_go_by_text_where_ids_repeat_or_lack(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, "clean too"), (1, "clean"), (2, None)]
 
 
-def test_backoff_model_equals_a_plain_one_and_sums_to_one(spark):
-    rows = [*ODD[:5], *[(k, " ".join("abcde"[(k * i * i) % 5] for i in range(k))) for k in range(20, 40)], (41, "a b zz a")]
+@pytest.mark.parametrize("most_tokens", [language_model.MOST_TOKENS, 30])
+def test_backoff_model_equals_a_plain_one_and_sums_to_one(spark, most_tokens):
+    rows = [*ODD[:5], *[(k, " ".join("abcde"[(k * i * i) % 5] for i in range(k))) for k in range(20, 40)], (41, "a b zz a"), (43, "Zz a b c")]
     held_out = {i: i is not None and i % 7 == 2 for i, _ in rows} | {41: True}
     docs = documents(spark, rows)
-    got = language_model.score_texts(docs, F.expr("doc_id % 7 = 2 OR doc_id = 41"), buckets=5).collect()
+    got = language_model.score_texts(docs, F.expr("doc_id % 7 = 2 OR doc_id = 41"), buckets=5, most_tokens=most_tokens).collect()
     texts = {i: [*tokens(t), b"\n"] for i, t in rows}
     training = [t for i, t in texts.items() if not held_out[i]]
     single = collections.Counter(w for t in training for w in t)
     after = collections.defaultdict(collections.Counter)
     for t in training:
-        for a, b in zip([b" ", *t], t):
-            after[a][b] += 1
-    times = collections.Counter(n for own in after.values() for n in own.values())
-    factors = language_model.discounts([times[i] for i in range(1, 7)])
+        for i, w in enumerate(t):
+            after[tuple([b" ", *t][i : i + 1])][w] += 1
+            if i:
+                after[tuple([b" ", *t][i - 1 : i + 1])][w] += 1
     total = sum(single.values())
-    alone = lambda w: (single[w] + 1) / (total + len(single) + 1)
-
-    def model(context):
+    factors = {}
+    for n in (1, 2):
+        times = collections.Counter(k for context, own in after.items() if len(context) == n for k in own.values())
+        factors[n] = language_model.discounts([times[i] for i in range(1, 7)])
+
+    def chance(context, w):
+        if not context:
+            return (single[w] + 1) / (total + len(single) + 1)
         own, n = after[context], sum(after[context].values())
-        seen = {w: (factors[c] if c <= 5 else 1) * c / n for w, c in own.items()}
+        if not n:
+            return chance(context[1:], w)
+        seen = {v: (factors[len(context)][c] if c <= 5 else 1) * c / n for v, c in own.items()}
         if sum(seen.values()) > 1 - 1e-9:
-            seen = {w: p * n / (n + 1) for w, p in seen.items()}
-        left = (1 - sum(seen.values())) / (1 - sum(map(alone, own))) if own else 1
-        return lambda w: seen.get(w) or left * alone(w)
+            seen = {v: p * n / (n + 1) for v, p in seen.items()}
+        if w in seen:
+            return seen[w]
+        return (1 - sum(seen.values())) / (1 - sum(chance(context[1:], v) for v in own)) * chance(context[1:], w)
 
-    for context in after:
-        assert sum(map(model(context), [*single, b"never seen"])) == pytest.approx(1)
+    for context in list(after):
+        assert sum(chance(context, w) for w in [*single, b"never seen"]) == pytest.approx(1)
+    assert len(got) == len(rows)
     for r in got:
         t = texts[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t), sum(single[w] > 0 for w in t), total)
-        assert r["base_score"] == pytest.approx(sum(math.log10(alone(w)) for w in t))
-        assert r["score"] == pytest.approx(sum(math.log10(model(c)(w)) for c, w in zip([b" ", *t], t)))
+        assert r["base_score"] == pytest.approx(sum(math.log10(chance((), w)) for w in t))
+        assert r["score"] == pytest.approx(sum(math.log10(chance(tuple([b" ", *t][max(i - 1, 0) : i + 1]), w)) for i, w in enumerate(t)))
+
+
+def test_backoff_model_spreads_a_word_that_is_a_third_of_the_corpus(spark):
+    text = " ".join(f"{a} {b} the" for a, b in zip(sentence(60, 9_000).split(), sentence(61, 9_000).split()))
+    docs = documents(spark, [(1, text), (2, text[:50_000])])
+    cuts = language_model.frequent_words(docs, 2_000)
+    assert len(cuts) == 1 and 10 <= max(cuts.values()) <= 20
+    rows = docs.selectExpr("doc_id", "text", "false AS held_out", "0 AS first", "doc_id AS row")
+    dealt = rows.mapInArrow(language_model._deal(16, cuts), language_model.TOKENS)
+    sizes = collections.Counter()
+    for r in dealt.select("bucket", F.octet_length("doc_at").alias("n")).collect():
+        sizes[r["bucket"]] += r["n"] // 4
+    assert max(sizes.values()) < sum(sizes.values()) / 5
+    assert docs.count() == language_model.score_texts(docs, F.lit(False), buckets=16, most_tokens=2_000).where("score > base_score").count()
 
 
 def test_packing_places_every_token_once(spark, tokenizer):
