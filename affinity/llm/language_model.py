@@ -17,35 +17,50 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm.common import settle
 from affinity.llm.words import hash_words, mix, slices
 
 #: Counts above this are trusted as they are.
 LARGEST_DISCOUNTED = 5
 #: Bytes of text whose tokens a bucket gets, about: what a task can hold.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 12 << 20
+#: Bytes of text that are dealt together.
+PART_BYTES = 8 << 20
 #: A word before more tokens than these is cut into parts of half as many.
-MOST_TOKENS = 4_000_000
+MOST_TOKENS = 1_500_000
 #: One word in so many is looked at to find the frequent ones.
 SAMPLED = 16
+#: So many common words are sent as two bytes, others as their hash.
+COMMON = 65_000
+#: Buckets of tokens for each bucket of single words, which hold less.
+TOKENS_TO_WORDS = 8
 #: Words are known by this many bits of their hash.
 WORD_BITS = 56
 START, END = (np.uint64(mark) for mark in mix(np.array([1, 2], np.uint64)) >> np.uint64(64 - WORD_BITS))
 
 
+@lru_cache(maxsize=1)
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=1)
+
+
 def to_bytes(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """The numbers' first bytes, then their second and so on, compressed."""
+    return _compressor().compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
 
 
 def from_bytes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def edges(buckets: int) -> np.ndarray:
@@ -53,16 +68,16 @@ def edges(buckets: int) -> np.ndarray:
     return np.array([(i << WORD_BITS) // buckets for i in range(buckets + 1)], np.uint64)
 
 
-def frequent_words(docs: DataFrame, most: int) -> dict[int, int]:
-    """Words that stand before more than ``most`` tokens, about, with the number of parts to cut each into.
+def frequent_words(docs: DataFrame, most: int) -> tuple[dict[int, int], np.ndarray]:
+    """Words that stand before more than ``most`` tokens, about, with the number of parts to cut each into; and 0 and the COMMON words.
 
-    There is less than one for each ``most`` tokens of the corpus. The estimate
-    decides only where tokens are counted, never a count.
+    Of the former there is less than one for each ``most`` tokens of the corpus.
+    The estimate decides only where and how tokens are sent, never a count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", PART_BYTES):
                 if len(part):
                     words = hash_words(part.column("text"))[0] >> np.uint64(64 - WORD_BITS)
                     words = np.concatenate([words, np.full(len(part), START)])
@@ -71,23 +86,26 @@ def frequent_words(docs: DataFrame, most: int) -> dict[int, int]:
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     found = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg((F.sum("n") * SAMPLED).alias("n"))
-    return {r["word"]: -(-2 * r["n"] // most) for r in found.where(F.col("n") > most).toLocalIterator()}
+    found = settle(found)
+    cuts = {r["word"]: -(-2 * r["n"] // most) for r in found.where(F.col("n") > most).toLocalIterator()}
+    common = [r["word"] for r in found.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
+    return cuts, np.array(sorted({0, int(START), int(END), *common}), np.uint64)
 
 
 TOKENS = (
-    "bucket int, part string, contexts binary, repeats binary, words binary, word_at binary, before_at binary, doc_at binary, "
+    "bucket int, part string, contexts binary, repeats binary, words binary, rare_words binary, befores binary, rare_befores binary, doc_at binary, "
     "doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>"
 )
 
 
-def _deal(buckets: int, cuts: dict[int, int]):
+def _deal(buckets: int, cuts: dict[int, int], common: Broadcast[np.ndarray]):
     """The documents' tokens with two words before each, one row for each bucket and some thousand documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", PART_BYTES):
                 if len(part):
-                    yield from _deal_part(part, buckets, cuts)
+                    yield from _deal_part(part, buckets, cuts, common.value)
 
     return run
 
@@ -102,42 +120,53 @@ def _places(contexts: np.ndarray, befores: np.ndarray, docs: np.ndarray, cuts: d
     return places
 
 
-def _deal_part(part: pa.RecordBatch, buckets: int, cuts: dict[int, int]) -> Iterator[pa.RecordBatch]:
+def _deal_part(part: pa.RecordBatch, buckets: int, cuts: dict[int, int], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     hashes, bounds = hash_words(part.column("text"))
     lengths = np.diff(bounds) + 1
     ends = np.cumsum(lengths) - 1
     words = np.full(ends[-1] + 1, END)
     words[np.delete(np.arange(len(words)), ends)] = hashes >> np.uint64(64 - WORD_BITS)
-    contexts = np.concatenate([[START], words[:-1]])
-    contexts[ends[:-1] + 1] = START
-    befores = np.concatenate([[START], contexts[:-1]])
-    befores[ends[:-1] + 1] = START
+    codes = np.minimum(np.searchsorted(common, words), len(common) - 1).astype(np.uint16)
+    codes[common[codes] != words] = 0
+
+    def before(values: np.ndarray, start: int) -> np.ndarray:
+        """Each token's predecessor in its text."""
+        moved = np.concatenate([[start], values[:-1]]).astype(values.dtype)
+        moved[ends[:-1] + 1] = start
+        return moved
+
+    contexts, start = before(words, START), np.searchsorted(common, START)
+    befores, before_codes = before(contexts, START), before(before(codes, start), start)
     held_out = part.column("held_out").to_numpy(zero_copy_only=False)
     docs = np.repeat(np.arange(len(lengths)) * 2 + held_out, lengths).astype(np.uint32)  # the last bit says held out
     places = _places(contexts, befores, docs, cuts)
     # Within a place, tokens go by the first bits of the word before, which compresses better.
     order = np.argsort(places << np.uint64(64 - WORD_BITS) | befores >> np.uint64(2 * WORD_BITS - 64))
-    contexts, words, befores, docs = contexts[order], words[order], befores[order], docs[order]
     bounds = np.searchsorted(places[order], edges(buckets))
-    name = f"{part.column('first')[0].as_py()}-{part.column('row')[0].as_py()}"
+    del places
+    name, rows = f"{part.column('first')[0].as_py()}-{part.column('row')[0].as_py()}", []
     for bucket, (a, b) in enumerate(zip(bounds, bounds[1:])):
         if a == b and bucket:
             continue
-        starts = np.flatnonzero(np.concatenate([[True], contexts[a + 1 : b] != contexts[a : b - 1]])) if a < b else np.zeros(0, np.int64)
-        known, at = np.unique(np.concatenate([words[a:b], befores[a:b]]), return_inverse=True)
-        row = {
-            "bucket": bucket,
-            "part": name,
-            "contexts": to_bytes(contexts[a:b][starts]),
-            "repeats": to_bytes(np.diff(starts, append=b - a).astype(np.uint32)),
-            "words": to_bytes(known),
-            "word_at": to_bytes(at[: b - a].astype(np.uint32)),
-            "before_at": to_bytes(at[b - a :].astype(np.uint32)),
-            "doc_at": to_bytes(docs[a:b]),
-        }
-        if bucket == 0:
-            row |= {"doc_ids": part.column("doc_id").to_pylist(), "held_out": held_out.tolist(), "n_tokens": lengths.tolist()}
-        yield pa.RecordBatch.from_pylist([row], TOKEN_SCHEMA)
+        own = order[a:b]
+        after, own_codes, codes_before = contexts[own], codes[own], before_codes[own]
+        starts = np.flatnonzero(np.concatenate([[True], after[1:] != after[:-1]])[: b - a])
+        rows.append(
+            {
+                "bucket": bucket,
+                "part": name,
+                "contexts": to_bytes(after[starts]),
+                "repeats": to_bytes(np.diff(starts, append=b - a).astype(np.uint32)),
+                "words": to_bytes(own_codes),
+                "rare_words": to_bytes(words[own[own_codes == 0]]),
+                "befores": to_bytes(codes_before),
+                "rare_befores": to_bytes(befores[own[codes_before == 0]]),
+                "doc_at": to_bytes(docs[own]),
+            }
+        )
+    rows[0] |= {"doc_ids": part.column("doc_id").to_pylist(), "held_out": held_out.tolist(), "n_tokens": lengths.tolist()}
+    for low in range(0, len(rows), 100):
+        yield pa.RecordBatch.from_pylist(rows[low : low + 100], TOKEN_SCHEMA)
 
 
 ARROW = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
@@ -178,21 +207,28 @@ class Runs:
     different run of three words; ``run`` and ``docs`` are of each token.
     """
 
-    def __init__(self, table: pa.Table) -> None:
+    def __init__(self, table: pa.Table, common: np.ndarray) -> None:
         rows = self.rows = table.to_pylist()
         column = lambda name, kind: [from_bytes(r.pop(name), kind) for r in rows]
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        docs, known = column("doc_at", np.uint32), column("words", np.uint64)
+        docs = column("doc_at", np.uint32)
         self.sizes, self.docs = [len(d) for d in docs], join(docs, np.uint32)
         contexts = join([np.repeat(c, n) for c, n in zip(column("contexts", np.uint64), column("repeats", np.uint32))], np.uint64)
-        words = join([w[at] for w, at in zip(known, column("word_at", np.uint32))], np.uint64)
+
+        def hashes(name: str) -> np.ndarray:
+            codes = join(column(name, np.uint16), np.uint16)
+            found = common[codes]
+            found[codes == 0] = join(column(f"rare_{name}", np.uint64), np.uint64)
+            return found
+
+        words = hashes("words")
         training = (self.docs & 1) == 0
         with np.errstate(over="ignore"):
             first, pair = number(mix(contexts) + words)
             self.context, self.word = contexts[first], words[first]
             self.counts = np.bincount(pair[training], minlength=len(first))
             del contexts, words
-            befores = join([w[at] for w, at in zip(known, column("before_at", np.uint32))], np.uint64)
+            befores = hashes("befores")
             first, self.run = number(mix(pair.astype(np.uint64)) + befores)
             self.pair = pair[first]
             self.run_context = number(mix(self.context[self.pair]) + befores[first])[1]
@@ -200,14 +236,14 @@ class Runs:
         self.run_counts[self.context[self.pair] == START] = 0  # a first word has no second word before it
 
 
-def _wanted_words(buckets: int, cuts: dict[int, int]):
+def _wanted_words(buckets: int, cuts: dict[int, int], common: Broadcast[np.ndarray]):
     """A bucket's words with their counts there, for each bucket of words; apart for those after each frequent word.
 
     Also how many pairs and runs were seen 1, 2, ... times.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        runs, own, rows = Runs(table), table["bucket"][0].as_py(), []
+        runs, own, rows = Runs(table, common.value), table["bucket"][0].as_py(), []
 
         def ask(context: int | None, words: np.ndarray, counts: np.ndarray) -> None:
             bounds = np.searchsorted(words, edges(buckets))
@@ -335,24 +371,28 @@ def probabilities(runs: Runs, counts: list[dict]) -> tuple[np.ndarray, np.ndarra
     return found[runs.pair], alone[runs.pair], back_off(runs.run_context, runs.run_counts, after_one, run_factors, sums)
 
 
-def _score(table: pa.Table, counts: pa.Table) -> pa.Table:
+def _score(common: Broadcast[np.ndarray]):
     """What a bucket's tokens add to each document's sums."""
-    if not table.num_rows:
-        return pa.Table.from_pylist([], arrow_schema(PARTS))
-    runs, asked = Runs(table), counts.to_pylist()
-    if asked:
-        found, alone, after = probabilities(runs, asked)
-        alone, after = np.log10(alone), np.log10(after)
-    else:
-        found = alone = after = np.zeros(0)
-    out, low = [], 0
-    for row, size in zip(runs.rows, runs.sizes):
-        own, docs = runs.run[low : low + size], runs.docs[low : low + size] >> 1
-        sums = {"known": np.bincount(docs[found[own] > 0]), "base": np.bincount(docs, alone[own]), "score": np.bincount(docs, after[own])}
-        more = {k: row[k] for k in ("part", "doc_ids", "held_out", "n_tokens")}
-        out.append(more | sums | {"train_tokens": asked[0]["corpus"][0] if asked else 0})
-        low += size
-    return pa.Table.from_pylist(out, arrow_schema(PARTS))
+
+    def run(table: pa.Table, counts: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.Table.from_pylist([], arrow_schema(PARTS))
+        runs, asked = Runs(table, common.value), counts.to_pylist()
+        if asked:
+            found, alone, after = probabilities(runs, asked)
+            alone, after = np.log10(alone), np.log10(after)
+        else:
+            found = alone = after = np.zeros(0)
+        out, low = [], 0
+        for row, size in zip(runs.rows, runs.sizes):
+            own, docs = runs.run[low : low + size], runs.docs[low : low + size] >> 1
+            sums = {"known": np.bincount(docs[found[own] > 0]), "base": np.bincount(docs, alone[own]), "score": np.bincount(docs, after[own])}
+            more = {k: row[k] for k in ("part", "doc_ids", "held_out", "n_tokens")}
+            out.append(more | sums | {"train_tokens": asked[0]["corpus"][0] if asked else 0})
+            low += size
+        return pa.Table.from_pylist(out, arrow_schema(PARTS))
+
+    return run
 
 
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -392,10 +432,11 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None, m
         F.spark_partition_id().alias("first"),
         F.monotonically_increasing_id().alias("row"),
     )
-    cuts = frequent_words(docs, most_tokens)
+    cuts, common = frequent_words(docs, most_tokens)
+    common = spark.sparkContext.broadcast(common)
     # The plan uses the dealt tokens and the words' counts several times; Spark shuffles each once.
-    dealt = rows.mapInArrow(_deal(buckets, cuts), TOKENS).repartition(buckets, "bucket")
-    wanted = dealt.groupBy("bucket").applyInArrow(_wanted_words(buckets, cuts), COUNTS)
+    dealt = rows.mapInArrow(_deal(buckets, cuts, common), TOKENS).repartition(buckets, "bucket")
+    wanted = dealt.groupBy("bucket").applyInArrow(_wanted_words(-(-buckets // TOKENS_TO_WORDS), cuts, common), COUNTS)
     counts = wanted.groupBy("word_bucket").applyInArrow(_total_counts, COUNTS).repartition(buckets, "bucket")
     add_up = lambda name, n: [F.sum(F.coalesce(F.get(name, F.lit(i)), F.lit(0))) for i in range(n)]
     whole = counts.where("context IS NOT NULL").groupBy("context").agg(F.array(*add_up("sums", LARGEST_DISCOUNTED + 4)).alias("whole"))
@@ -405,5 +446,5 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None, m
     known = counts.select("bucket", "context", "words", "counts").withColumn("corpus", corpus.scalar())
     if cuts:
         known = known.join(F.broadcast(whole), "context", "left")
-    parts = dealt.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_score, PARTS)
+    parts = dealt.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_score(common), PARTS)
     return parts.groupBy("part").applyInArrow(_sum_up, SCORES)

@@ -115,7 +115,8 @@ def test_documents_with_passages_go_by_text_where_ids_repeat_or_lack(spark):
 
 
 @pytest.mark.parametrize("most_tokens", [language_model.MOST_TOKENS, 30])
-def test_backoff_model_equals_a_plain_one_and_sums_to_one(spark, most_tokens):
+def test_backoff_model_equals_a_plain_one_and_sums_to_one(spark, monkeypatch, most_tokens):
+    monkeypatch.setattr(language_model, "COMMON", most_tokens // 6)  # leaves rare words in one of the cases
     rows = [*ODD[:5], *[(k, " ".join("abcde"[(k * i * i) % 5] for i in range(k))) for k in range(20, 40)], (41, "a b zz a"), (43, "Zz a b c")]
     held_out = {i: i is not None and i % 7 == 2 for i, _ in rows} | {41: True}
     docs = documents(spark, rows)
@@ -161,10 +162,10 @@ def test_backoff_model_equals_a_plain_one_and_sums_to_one(spark, most_tokens):
 def test_backoff_model_spreads_a_word_that_is_a_third_of_the_corpus(spark):
     text = " ".join(f"{a} {b} the" for a, b in zip(sentence(60, 9_000).split(), sentence(61, 9_000).split()))
     docs = documents(spark, [(1, text), (2, text[:50_000])])
-    cuts = language_model.frequent_words(docs, 2_000)
+    cuts, common = language_model.frequent_words(docs, 2_000)
     assert len(cuts) == 1 and 10 <= max(cuts.values()) <= 20
     rows = docs.selectExpr("doc_id", "text", "false AS held_out", "0 AS first", "doc_id AS row")
-    dealt = rows.mapInArrow(language_model._deal(16, cuts), language_model.TOKENS)
+    dealt = rows.mapInArrow(language_model._deal(16, cuts, spark.sparkContext.broadcast(common)), language_model.TOKENS)
     sizes = collections.Counter()
     for r in dealt.select("bucket", F.octet_length("doc_at").alias("n")).collect():
         sizes[r["bucket"]] += r["n"] // 4
