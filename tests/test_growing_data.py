@@ -1,7 +1,6 @@
 """Jobs over tables that grow between runs or are stored as folders of part files."""
 
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from affinity.operators.model import default_blocks
 from affinity.plans import plays, recommend
 from affinity.streaming import aggregates, ingest
+from copies import copy_tables
 
 
 def test_streams_read_a_folder_like_a_file(spark, sf001, tmp_path):
@@ -22,8 +22,7 @@ def test_streams_read_a_folder_like_a_file(spark, sf001, tmp_path):
 
 def test_ids_stay_when_plays_grow(spark, sf001, tmp_path):
     data_dir = str(tmp_path / "data")
-    shutil.copytree(os.path.realpath(sf001), data_dir)
-    os.chmod(data_dir, 0o755)
+    copy_tables(sf001, data_dir)
     users = {r["user_key"]: r["user_id"] for r in plays.build_listener_ids(spark, data_dir).collect()}
     songs = {r["song_key"]: r["song_id"] for r in plays.extend_song_ids(spark, data_dir).collect()}
     assert sorted(users.values()) == list(range(len(users)))
@@ -46,7 +45,7 @@ def test_ids_stay_when_plays_grow(spark, sf001, tmp_path):
 
 def test_songs_added_to_the_table_keep_their_ids_everywhere(spark, sf001, tmp_path):
     data_dir = str(tmp_path / "data")
-    shutil.copytree(os.path.realpath(sf001), data_dir)
+    copy_tables(sf001, data_dir)
     before = {r["song_key"]: r["song_id"] for r in plays.extend_song_ids(spark, data_dir).collect()}
 
     def add(song, number):
@@ -70,4 +69,8 @@ def test_songs_added_to_the_table_keep_their_ids_everywhere(spark, sf001, tmp_pa
 
 
 def test_factor_blocks_follow_the_rows():
-    assert [default_blocks(n) for n in (0, 10_000, 100_000_000, 10**12)] == [2, 2, 100, 50_000]
+    assert [default_blocks(n) for n in (0, 10_000, 100_000_000, 10**12)] == [2, 2, 8, 25_000]
+
+
+def test_sixty_times_the_rows_send_no_factor_to_more_blocks():
+    assert default_blocks(4_900_000) == default_blocks(60 * 4_900_000)
