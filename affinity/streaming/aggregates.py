@@ -1,15 +1,16 @@
 """Running summaries of the feeds, kept exact as rows arrive, late rows included.
 
-No watermark evicts state: the summaries must count rows that arrive months
-late, so state is kept per key for good. Distinct counts keep state at the
-(key, value) grain and count values when the summary is read.
+Each batch adds up its own rows per key, and the batches' totals are added up
+when a summary is read. Rows that arrive months late count like any other.
+Distinct counts keep totals at the (key, value) grain and count the values then.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.validity import utc_day, valid_play, valid_rating
@@ -22,27 +23,44 @@ from affinity.streaming.runner import (
 )
 
 
-def _run_keyed(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, keys: list[str], schema: str) -> DataFrame:
-    # State written for one aggregate shape cannot be resumed by another, so the
-    # shape is part of the folder name.
-    shape = hashlib.sha1(agg.schema.simpleString().encode("utf-8")).hexdigest()[:8]
-    folder = job_folder(spark, data_dir, f"{job}-{shape}")
-    state = f"{folder}/state"
-    run_available(agg, folder, keyed_changelog_writer(spark, state, keys, schema), output_mode="update")
-    return read_keyed_state(spark, state, keys, schema)
+@dataclass(frozen=True)
+class Total:
+    """A column that is ``merge`` of ``value`` over a key's rows, and of itself over batches."""
+
+    value: str
+    merge: Callable[[str | Column], Column] = F.sum
+
+
+def _run_keyed(
+    spark: SparkSession, data_dir: str, job: str, rows: DataFrame, keys: list[str], totals: dict[str, Total], schema: str
+) -> Callable[[list[str]], DataFrame]:
+    """Take in what has arrived of ``rows``; returns a reader of the totals by ``keys`` or some of them."""
+    state = f"{job_folder(spark, data_dir, f'{job}-totals')}/state"
+
+    def merge(changes: DataFrame, by: list[str]) -> DataFrame:
+        return changes.groupBy(*by).agg(*(t.merge(name).alias(name) for name, t in totals.items()))
+
+    write = keyed_changelog_writer(spark, state, keys, schema, merge=merge)
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(*keys).agg(*(t.merge(F.expr(t.value)).alias(name) for name, t in totals.items())), batch_id)
+
+    run_available(rows, job_folder(spark, data_dir, f"{job}-totals"), add_up)
+    return lambda by: read_keyed_state(spark, state, by, schema, merge=merge)
+
+
+ROWS = Total("1L")
 
 
 def stream_item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: ratings, sum, mean and latest rating time over the feed so far."""
     src = stream_table(spark, data_dir, "ratings").where(valid_rating())
-    agg = src.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"), F.max("ts").alias("last_ts")
-    )
-    state = _run_keyed(
-        spark, data_dir, "item_rating_stats", agg, ["item_id"],
+    totals = {"n_ratings": ROWS, "rating_sum": Total("rating"), "last_ts": Total("ts", F.max)}
+    read = _run_keyed(
+        spark, data_dir, "item_rating_stats", src, ["item_id"], totals,
         "item_id bigint, n_ratings bigint, rating_sum double, last_ts bigint",
     )
-    return state.select(
+    return read(["item_id"]).select(
         "item_id", "n_ratings", "rating_sum", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating"), "last_ts"
     )
 
@@ -50,20 +68,18 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: ratings, distinct movies, first and last rating time, and share of all valid rows."""
     src = stream_table(spark, data_dir, "ratings").where(valid_rating())
-    agg = src.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    pairs = _run_keyed(
-        spark, data_dir, "user_activity", agg, ["user_id", "item_id"],
+    totals = {"n": ROWS, "first_ts": Total("ts", F.min), "last_ts": Total("ts", F.max)}
+    read = _run_keyed(
+        spark, data_dir, "user_activity", src, ["user_id", "item_id"], totals,
         "user_id bigint, item_id bigint, n bigint, first_ts bigint, last_ts bigint",
     )
-    per_user = pairs.groupBy("user_id").agg(
+    per_user = read(["user_id", "item_id"]).groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"),
         F.count(F.lit(1)).alias("n_items"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
-    total = pairs.agg(F.sum("n").alias("_total"))
+    total = read([]).select(F.col("n").alias("_total"))
     return per_user.crossJoin(F.broadcast(total)).select(
         "user_id", "n_ratings", "n_items", "first_ts", "last_ts", (F.col("n_ratings") / F.col("_total")).alias("share")
     )
@@ -72,11 +88,11 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of the rating's own timestamp: ratings, distinct users and mean rating."""
     src = stream_table(spark, data_dir, "ratings").where(valid_rating()).withColumn("day", utc_day(F.col("ts")))
-    agg = src.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    pairs = _run_keyed(
-        spark, data_dir, "daily_ratings", agg, ["day", "user_id"], "day date, user_id bigint, n bigint, s double"
+    read = _run_keyed(
+        spark, data_dir, "daily_ratings", src, ["day", "user_id"], {"n": ROWS, "s": Total("rating")},
+        "day date, user_id bigint, n bigint, s double",
     )
-    return pairs.groupBy("day").agg(
+    return read(["day", "user_id"]).groupBy("day").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_users"),
         (F.sum("s") / F.sum("n")).alias("mean_rating"),
@@ -86,14 +102,11 @@ def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_song_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per song: play rows, distinct listeners and total plays over the feed so far."""
     src = stream_table(spark, data_dir, "plays").where(valid_play())
-    agg = src.groupBy("song_key", "user_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("plays").cast("bigint")).alias("p")
-    )
-    pairs = _run_keyed(
-        spark, data_dir, "song_totals", agg, ["song_key", "user_key"],
+    read = _run_keyed(
+        spark, data_dir, "song_totals", src, ["song_key", "user_key"], {"n": ROWS, "p": Total("CAST(plays AS bigint)")},
         "song_key string, user_key string, n bigint, p bigint",
     )
-    return pairs.groupBy("song_key").agg(
+    return read(["song_key", "user_key"]).groupBy("song_key").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_listeners"), F.sum("p").alias("total_plays")
     )
 

@@ -1,14 +1,12 @@
 """Plumbing shared by the streaming jobs: sources, idempotent sinks and final views.
 
 * Sources read a feed folder as a file stream (one file per arriving chunk).
-* Keyed state lives in the RocksDB state store under the query's checkpoint,
-  so it can exceed memory and survives restarts.
 * Sinks are ``foreachBatch`` writers into ``batch_id=<b>/attempt=<id>``: a
   batch replayed after a failure writes a new attempt with the same rows and
   readers use one finished attempt per batch, so nothing is counted twice or
   removed; the checkpoint records which batches are done, so nothing is lost.
-* With ``update`` output each batch writes only the keys it changed; the
-  current value of a key is its row in the latest batch that touched it.
+* Keyed results are files too: each batch writes the keys it touched, and a
+  reader merges the batches, so no state is kept between them.
 """
 
 from __future__ import annotations
@@ -22,9 +20,6 @@ from pyspark.sql import functions as F
 
 from affinity.sources import storage, tables
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 #: Bytes of input that a task slot gets in one micro-batch.
 BYTES_PER_SLOT = 1 << 28
 
@@ -47,26 +42,14 @@ def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     return storage.join(storage.dataset_store(spark, data_dir), "streams", job)
 
 
-def run_available(
-    df: DataFrame,
-    folder: str,
-    write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+def run_available(df: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, then stop; progress is kept in ``folder/checkpoint``."""
-    conf, setting = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(setting)
-    conf.set(setting, ROCKSDB)  # a query takes the session's settings when it starts
-    try:
-        query = (
-            df.writeStream.outputMode(output_mode)
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", storage.join(folder, "checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        conf.set(setting, before)
+    query = (
+        df.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", storage.join(folder, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
 
 
@@ -132,28 +115,31 @@ def read_batches(
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest batch for each key of an update-mode changelog."""
+    """The row of the latest batch for each key of a changelog."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
 SNAPSHOT_EVERY = 16
+#: Makes one row per key out of the rows of several batches.
+Merge = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def keyed_changelog_writer(spark: SparkSession, path: str, keys: list[str], schema: str, every: int = SNAPSHOT_EVERY):
-    """Changelog sink for update-mode state, with a snapshot of the latest rows every ``every`` batches.
+def keyed_changelog_writer(
+    spark: SparkSession, path: str, keys: list[str], schema: str, every: int = SNAPSHOT_EVERY, merge: Merge = latest_per_key
+):
+    """Changelog sink for keyed rows, with a snapshot of the merged rows every ``every`` batches.
 
-    Batch b writes its changed keys under ``path/changes``; when b + 1 is a
-    multiple of ``every`` it also writes ``path/snapshots/upto=b``, the latest
-    row per key so far. Both go to fresh attempt folders, so a replayed batch
-    is harmless.
+    Batch b writes its rows under ``path/changes``; when b + 1 is a multiple of
+    ``every`` it also writes ``path/snapshots/upto=b``, the merged row per key so
+    far. Both go to fresh attempt folders, so a replayed batch is harmless.
     """
     changes = f"{path}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
         if (batch_id + 1) % every == 0:
-            current = read_keyed_state(spark, path, keys, schema, upto=batch_id)
+            current = read_keyed_state(spark, path, keys, schema, upto=batch_id, merge=merge)
             target = f"{path}/snapshots/upto={batch_id}/attempt={time.time_ns():020d}{uuid.uuid4().hex[:8]}"
             current.write.parquet(target)
 
@@ -174,14 +160,14 @@ def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> tuple[
 
 
 def read_keyed_state(
-    spark: SparkSession, path: str, keys: list[str], schema: str, upto: int | None = None
+    spark: SparkSession, path: str, keys: list[str], schema: str, upto: int | None = None, merge: Merge = latest_per_key
 ) -> DataFrame:
-    """Latest row per key: the newest complete snapshot plus the changes written after it."""
+    """One merged row per key: the newest complete snapshot plus the changes written after it."""
     snap = _latest_snapshot(spark, path, upto)
     changes = read_batches(spark, f"{path}/changes", schema, upto=upto)
     if snap is None:
-        return latest_per_key(changes, keys)
+        return merge(changes, keys)
     mark, snap_path = snap
     snapshot = spark.read.parquet(snap_path).withColumn("batch_id", F.lit(mark).cast("bigint"))
     recent = changes.where(F.col("batch_id") > F.lit(mark))
-    return latest_per_key(snapshot.unionByName(recent), keys)
+    return merge(snapshot.unionByName(recent), keys)

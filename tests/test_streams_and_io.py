@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from affinity.operators import stats
 from affinity.sources import sinks, storage, text
 from affinity.streaming import aggregates, ingest
-from affinity.streaming.runner import batch_writer, latest_per_key, read_batches
+from affinity.streaming.runner import batch_writer, job_folder, latest_per_key, read_batches
 
 
 def _write_chunk(spark, rows, schema, path):
@@ -209,3 +211,17 @@ def test_play_splits_never_overwrite_and_append_is_idempotent(spark, tmp_path):
     lines = accepted.select("upload_id", "line_no").distinct().count()
     # Every accepted line once, even for uploads delivered twice.
     assert sum(1 for r in a if r[4] is not None) == lines == accepted.count()
+
+
+def test_song_totals_add_up_batches_without_kept_state(spark, tmp_path):
+    data_dir = str(tmp_path / "feed")
+    os.makedirs(data_dir)
+    schema = "user_key string, song_key string, plays int"
+    totals = lambda: {r["song_key"]: tuple(r)[1:] for r in aggregates.stream_song_totals(spark, data_dir).collect()}
+    _write_chunk(spark, [("u1", "a", 2), ("u1", "a", 3), ("u2", "a", 1), ("u1", "b", 0)], schema, f"{data_dir}/plays.parquet")
+    assert totals() == {"a": (3, 2, 6)}
+    # A listener who comes again in a later chunk is still one listener.
+    _write_chunk(spark, [("u1", "a", 4), ("u3", "a", 1), ("u1", "b", 5)], schema, f"{data_dir}/plays-0001.parquet")
+    assert totals() == totals() == {"a": (5, 3, 11), "b": (1, 1, 5)}
+    checkpoint = f"{job_folder(spark, data_dir, 'song_totals-totals')}/checkpoint"
+    assert storage.exists(spark, f"{checkpoint}/commits") and not storage.exists(spark, f"{checkpoint}/state")
