@@ -225,3 +225,15 @@ def test_song_totals_add_up_batches_without_kept_state(spark, tmp_path):
     assert totals() == totals() == {"a": (5, 3, 11), "b": (1, 1, 5)}
     checkpoint = f"{job_folder(spark, data_dir, 'song_totals-totals')}/checkpoint"
     assert storage.exists(spark, f"{checkpoint}/commits") and not storage.exists(spark, f"{checkpoint}/state")
+
+
+def test_user_activity_counts_a_movie_once_over_batches(spark, tmp_path):
+    data_dir = str(tmp_path / "feed")
+    os.makedirs(data_dir)
+    schema = "user_id long, item_id long, rating double, ts long"
+    _write_chunk(spark, [(1, 10, 4.0, 100), (1, 11, 2.0, 50), (2, 10, 3.0, 70)], schema, f"{data_dir}/ratings.parquet")
+    aggregates.stream_user_activity(spark, data_dir)
+    _write_chunk(spark, [(1, 10, 5.0, 10)], schema, f"{data_dir}/ratings-0001.parquet")
+    got = sorted(map(tuple, aggregates.stream_user_activity(spark, data_dir).collect()))
+    assert got == [(1, 3, 2, 10, 100, 0.75), (2, 1, 1, 70, 70, 0.25)]
+    assert not storage.exists(spark, f"{job_folder(spark, data_dir, 'user_activity-totals')}/checkpoint/state")
