@@ -237,3 +237,18 @@ def test_user_activity_counts_a_movie_once_over_batches(spark, tmp_path):
     got = sorted(map(tuple, aggregates.stream_user_activity(spark, data_dir).collect()))
     assert got == [(1, 3, 2, 10, 100, 0.75), (2, 1, 1, 70, 70, 0.25)]
     assert not storage.exists(spark, f"{job_folder(spark, data_dir, 'user_activity-totals')}/checkpoint/state")
+
+
+def test_splits_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+
+    def record(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    rows = spark.range(30).selectExpr("id", "element_at(array('train', 'validation', 'test'), cast(id % 3 + 1 as int)) AS split")
+    sinks.write_split_datasets(rows, str(tmp_path / "splits"))
+    assert seen == [3] and spark.conf.get(setting) == before
+    assert sorted(map(tuple, sinks.read_split_datasets(spark, str(tmp_path / "splits")).collect())) == sorted(map(tuple, rows.collect()))
