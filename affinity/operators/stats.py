@@ -7,6 +7,8 @@ key never gathers its raw rows in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from affinity.operators.ordering import top_n_per_group
 from affinity.operators.splits import RATING_ORDER, SPLITS
 
 HOLDOUTS = ("validation", "test")
+#: Rows that a task holds in its hash tables at once.
+ROWS_PER_TASK = 500_000
 
 
 def _frame(spark: SparkSession, names) -> DataFrame:
@@ -101,14 +105,20 @@ def cold_holdout_rows(split_df: DataFrame) -> DataFrame:
 
 
 def repeated_rating_pairs(valid: DataFrame) -> DataFrame:
+    # Dealt once by pair: values and events are then counted where they are, without a copy of the rows for each count.
+    pair, tasks = ["user_id", "item_id"], math.ceil(valid.count() / ROWS_PER_TASK)
+    events = valid.select(*pair, "rating", "ts").repartition(max(1, tasks), *pair).groupBy(*pair, "rating", "ts").agg(F.count(F.lit(1)).alias("_n"))
+    values = events.groupBy(*pair, "rating").agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_events"), F.min("ts").alias("_first"), F.max("ts").alias("_last")
+    )
     return (
-        valid.groupBy("user_id", "item_id")
+        values.groupBy(*pair)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("rating", "ts").alias("_distinct_events"),
-            F.count_distinct("rating").alias("n_values"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.sum("_n").alias("n_rows"),
+            F.sum("_events").alias("_distinct_events"),
+            F.count(F.lit(1)).alias("n_values"),
+            F.min("_first").alias("first_ts"),
+            F.max("_last").alias("last_ts"),
         )
         .where(F.col("n_rows") >= 2)
         .select(

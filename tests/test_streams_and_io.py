@@ -252,3 +252,12 @@ def test_splits_are_written_without_sorting(spark, tmp_path, monkeypatch):
     sinks.write_split_datasets(rows, str(tmp_path / "splits"))
     assert seen == [3] and spark.conf.get(setting) == before
     assert sorted(map(tuple, sinks.read_split_datasets(spark, str(tmp_path / "splits")).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_repeated_pairs_are_dealt_once(spark, monkeypatch):
+    monkeypatch.setattr(stats, "ROWS_PER_TASK", 2)
+    rows = [(1, 1, 3.0, 5), (1, 1, 3.0, 5), (1, 1, 3.0, 6), (1, 1, 4.0, 6), (1, 2, 3.0, 5), (2, 1, 2.0, 9), (2, 1, 2.0, 9)]
+    found = stats.repeated_rating_pairs(spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange ") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 4, 1, 2, 5, 6), (2, 1, 2, 1, 1, 9, 9)]
