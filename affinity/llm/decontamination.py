@@ -80,12 +80,23 @@ class BlockIndex:
 
     def __init__(self, prints: np.ndarray) -> None:
         self.prints, self.tables = prints, []
+        self._fill()
+
+    def __getstate__(self) -> np.ndarray:
+        """Only the fingerprints travel: the tables are many times larger and soon made."""
+        return self.prints
+
+    def __setstate__(self, prints: np.ndarray) -> None:
+        self.__init__(prints)
+
+    def _fill(self) -> None:
+        prints = self.prints
         flips = np.array([0, *(1 << np.arange(16))], np.uint16)
         for block in self._blocks(prints):
             near = (block[:, None] ^ flips).ravel()
             order = np.argsort(near, kind="stable")
-            bounds = np.searchsorted(near[order], np.arange((1 << 16) + 1))
-            self.tables.append((np.repeat(np.arange(len(prints)), len(flips))[order], bounds, np.diff(bounds) > 0))
+            bounds = np.searchsorted(near[order], np.arange((1 << 16) + 1)).astype(np.int32)
+            self.tables.append(((order // len(flips)).astype(np.int32), bounds, np.diff(bounds) > 0))
 
     @staticmethod
     def _blocks(prints: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import pickle
 
 import numpy as np
 import pytest
@@ -293,3 +294,12 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * largest
     for shard in sizes:
         assert sorted(r["slot"] for r in got if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in got)))
+
+
+def test_an_index_travels_as_its_fingerprints():
+    prints = np.random.default_rng(4).integers(0, 2**63, 50).astype(np.uint64)
+    sent = pickle.dumps(decontamination.BlockIndex(prints))
+    assert len(sent) < 1000 + prints.nbytes
+    near = prints ^ np.uint64(0b1011)
+    at, entry = pickle.loads(sent).search(near)
+    assert set(zip(at.tolist(), entry.tolist())) == {(i, i) for i in range(50)}
