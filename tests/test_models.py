@@ -245,3 +245,10 @@ def test_debiased_tuning_scores_every_cell_on_the_rating_scale(spark, sf001):
     assert sum(r["is_best"] for r in grid) == 1
     # Ratings run from 0.5 to 5: an error near a whole rating's size would mean that the biases weren't added back.
     assert all(0 < r["n_scored"] <= r["n_input"] and r["rmse"] < 1.5 for r in grid)
+
+
+def test_a_model_in_use_does_not_hold_on_to_its_fit(spark, planted):
+    train, _ = planted
+    m = als.fit_als(train, als.FitParams(rank=2, reg_param=0.1, num_blocks=2))
+    # Factors read from files need none of the tables that the fit cached and shuffled.
+    assert m.userFactors.inputFiles() and m.itemFactors.inputFiles()
