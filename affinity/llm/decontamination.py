@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affinity.llm.common import free_name, text_key, without
+from affinity.llm.common import free_name, map_texts, text_key, without
 from affinity.llm.words import hash_runs, hash_words, slices
 
 SHINGLE = 5
@@ -183,7 +183,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
                 for part in slices(batch, "text"):
                     yield from _search(part, items.value, min_similarity)
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, schema))
+        found = found.unionByName(map_texts(docs.select("doc_id", "text"), search, schema))
     return found
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.common import broadcast_if_small, free_name, row_key, settle, text_key, without
+from affinity.llm.common import broadcast_if_small, free_name, map_texts, row_key, settle, text_key, without
 from affinity.llm.words import hash_runs, hash_words, mix, slices
 
 SHINGLE = 5
@@ -143,7 +143,7 @@ def find_links(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -
 
     A text of a large group has several rows, whose links add up.
     """
-    signed = docs.mapInArrow(_sign(prefix_length(threshold, recall)), "key bigint, prefixes array<bigint>")
+    signed = map_texts(docs, _sign(prefix_length(threshold, recall)), "key bigint, prefixes array<bigint>")
     nodes = settle(signed.dropDuplicates(["key"])).select("key", F.explode("prefixes").alias("prefix"))
     shared = nodes.groupBy("prefix").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1")
     candidates = components(nodes.join(shared, "prefix").where("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from affinity.llm.common import map_texts
 from affinity.llm.words import slices
 
 #: How byte-level vocabularies split a text before merging.
@@ -169,4 +170,4 @@ def pack_documents(
         table = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
         return table.to_batches(max_chunksize=10_000), number + len(sequences)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return map_texts(docs.select("doc_id", "text"), run, schema)

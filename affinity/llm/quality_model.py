@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affinity.llm.common import broadcast_if_small, settle
+from affinity.llm.common import broadcast_if_small, map_texts, settle
 from affinity.llm.words import hash_words, slices
 
 ROW_BITS, DIMENSIONS, NONZERO, HIDDEN = 14, 64, 6, 32
@@ -158,7 +158,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(shared.value.score(part.column("text")))], names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+    return map_texts(docs.select("doc_id", "text"), score, schema)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
@@ -170,4 +170,4 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> D
             for part in slices(batch, "text"):
                 yield part.filter(pa.array(shared.value.score(part.column("text")) >= min_score))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)
