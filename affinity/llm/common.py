@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +11,6 @@ from affinity.sources import storage, tables
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
-BATCH_ROWS, MOST_TEXTS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500
-
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(tables.table_path(data_dir, name))
@@ -27,18 +22,6 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def map_texts(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
-    """``docs.mapInArrow(run, schema)`` for rows with long texts.
-
-    A batch stands in memory several times, in Spark and in Python, and by default
-    has 10,000 rows. The session's setting is lowered to MOST_TEXTS if it is higher.
-    """
-    conf = docs.sparkSession.conf
-    if not 0 < int(conf.get(BATCH_ROWS)) <= MOST_TEXTS:
-        conf.set(BATCH_ROWS, str(MOST_TEXTS))
-    return docs.mapInArrow(run, schema)
-
-
 def text_key() -> Column:
     """A hash of the text; null counts as empty."""
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
