@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from affinity.operators import model as als
 from affinity.operators.recommend import recommend_unseen
-from affinity.operators.tuning import grid_search
+from affinity.operators.tuning import fits_at_once, grid_search
 from affinity.plans import models as model_jobs
 from affinity.sources import storage
 
@@ -252,3 +252,21 @@ def test_a_model_in_use_does_not_hold_on_to_its_fit(spark, planted):
     m = als.fit_als(train, als.FitParams(rank=2, reg_param=0.1, num_blocks=2))
     # Factors read from files need none of the tables that the fit cached and shuffled.
     assert m.userFactors.inputFiles() and m.itemFactors.inputFiles()
+
+
+def _model_files(spark):
+    folder = os.path.join(storage.checkpoint_dir(spark).removeprefix("file:"), "models")
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+
+def test_a_grid_keeps_the_files_of_its_best_model_alone(spark, planted):
+    train, valid = planted
+    before = _model_files(spark)
+    result = grid_search(train, valid, als.FitParams(rank=2, reg_param=0.1, num_blocks=2), ranks=(2, 3), reg_params=(0.1, 10.0), parallelism=2)
+    assert len(_model_files(spark) - before) == 1
+    assert als.score_pairs(result.best_model, valid).count() > 0
+
+
+def test_large_fits_run_one_after_the_other():
+    assert fits_at_once(4, 0) == fits_at_once(4, 500_000) == 4
+    assert fits_at_once(4, 50_000_000) == fits_at_once(1, 500_000) == 1
