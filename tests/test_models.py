@@ -270,3 +270,9 @@ def test_a_grid_keeps_the_files_of_its_best_model_alone(spark, planted):
 def test_large_fits_run_one_after_the_other():
     assert fits_at_once(4, 0) == fits_at_once(4, 500_000) == 4
     assert fits_at_once(4, 50_000_000) == fits_at_once(1, 500_000) == 1
+
+
+def test_a_backtest_leaves_no_model_files(spark, sf001):
+    before = _model_files(spark)
+    assert model_jobs.backtest_ratings_model(spark, sf001, years=(2012, 2013), rank=2).count() > 0
+    assert _model_files(spark) == before
