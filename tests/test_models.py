@@ -254,6 +254,19 @@ def test_a_model_in_use_does_not_hold_on_to_its_fit(spark, planted):
     assert m.userFactors.inputFiles() and m.itemFactors.inputFiles()
 
 
+def test_a_fit_computes_its_training_rows_once(spark, planted):
+    train, _ = planted
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def kept(_):
+        computed.add(1)
+        return True
+
+    als.fit_als(train.where(kept("user_id")), als.FitParams(rank=2, reg_param=0.1, max_iter=1))
+    assert computed.value == train.count()
+
+
 def _model_files(spark):
     folder = os.path.join(storage.checkpoint_dir(spark).removeprefix("file:"), "models")
     return set(os.listdir(folder)) if os.path.isdir(folder) else set()
